@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import broadcast_if_small
+from quarry.session import checkpoint_dir
 
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
@@ -39,6 +40,11 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], rank_col: str = "r
         .withColumn("_rk_mid", F.monotonically_increasing_id())
         .withColumn("_rk_local", F.col("_rk_mid") - F.shiftleft(F.col("_rk_pid").cast("long"), 33))
     )
+    # Materialise the numbered partitions once (reliable checkpoint in the shared folder):
+    # the counts and the numbering must see the same range bounds, and a recomputed range
+    # exchange may sample different ones.
+    checkpoint_dir(df.sparkSession)
+    local = local.checkpoint(eager=True)
     counts = local.groupBy("_rk_pid").agg(F.count(F.lit(1)).alias("_rk_n"))
     # One row per partition: an unpartitioned window over this table is tiny.
     offsets = counts.select(
