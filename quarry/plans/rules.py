@@ -72,7 +72,7 @@ def rule_box_summary(spark: SparkSession, root: str, k: float = 1.5) -> DataFram
 
 def rule_hit_distribution(spark: SparkSession, root: str, bins: int = 20, bandwidth: float = 0.5) -> DataFrame:
     valid, _ = split_rule_label(rule_daily(spark, root))
-    rows = valid.select("rule_name", F.log1p(F.col("hits").cast("double")).alias("x"))
+    rows = valid.select("rule_name", F.log(F.lit(1.0) + F.col("hits").cast("double")).alias("x"))
     stats = rows.groupBy("rule_name").agg(F.min("x").alias("_min"), F.max("x").alias("_max"))
     width = (F.col("_max") - F.col("_min")) / bins
     grid = (

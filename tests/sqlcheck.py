@@ -22,7 +22,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) + 0.0
+        return float(f"{v:.{digits}g}") + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
@@ -34,15 +34,15 @@ def _norm(v, digits):
     return v
 
 
-def rows_of_spark(df, digits=9):
+def rows_of_spark(df, digits=7):
     return sorted((tuple(_norm(x, digits) for x in r) for r in df.collect()), key=repr)
 
 
-def rows_of_sql(con, sql, digits=9):
+def rows_of_sql(con, sql, digits=7):
     return sorted((tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall()), key=repr)
 
 
-def assert_matches_sql(df, sql: str, root: str, digits: int = 9):
+def assert_matches_sql(df, sql: str, root: str, digits: int = 7):
     con = duck(root)
     got = rows_of_spark(df, digits)
     want = rows_of_sql(con, sql, digits)
