@@ -18,6 +18,7 @@ from quarry.operators.encoding import build_feature_dictionary, encode_features,
 from quarry.operators.metrics import (auc_by_group, classification_report, clipped_logloss,
                                       confusion_matrix, normalized_gini)
 from quarry.operators.ranking import global_rank, rank_within
+from quarry.operators.sampling import stratified_sides
 from quarry.operators.stats import exact_quantiles, unpivot, value_counts
 from quarry.sources.tables import read_table
 
@@ -50,15 +51,6 @@ def ctr_encode_examples(spark: SparkSession, root: str) -> DataFrame:
     return encode_features(filled, dictionary, NUMERIC, CATEGORICAL, ["log_id", "label"])
 
 
-def stratified_sides(df: DataFrame, label: str, key: str, share: float, seed: int,
-                     held: str = "valid", rest: str = "train") -> DataFrame:
-    """Within each label exactly round(n*share) rows (half up), those with the smallest seeded
-    hash of the key, get side ``held``; the others ``rest``. Independent of partitioning."""
-    ranked = rank_within(df, [label], [seeded_hash(seed, key), F.col(key)], rank_col="_sr", size_col="_sn")
-    cut = F.floor(F.col("_sn") * F.lit(share) + F.lit(0.5))
-    return ranked.withColumn("side", F.when(F.col("_sr") <= cut, F.lit(held)).otherwise(F.lit(rest))).drop("_sr", "_sn")
-
-
 def ctr_training_set(spark: SparkSession, root: str, valid_share: float = 0.2, seed: int = 42) -> DataFrame:
     encoded = ctr_encode_examples(spark, root)
     sided = stratified_sides(encoded, "label", "log_id", valid_share, seed)

@@ -23,12 +23,12 @@ def _norm(v, digits):
         if math.isnan(v):
             return "nan"
         return float(f"{v:.{digits}g}") + 0.0
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(), digits)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
