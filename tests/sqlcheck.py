@@ -42,10 +42,24 @@ def rows_of_sql(con, sql, digits=7):
     return sorted((tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall()), key=repr)
 
 
-def assert_matches_sql(df, sql: str, root: str, digits: int = 7):
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_matches_sql(df, sql: str, root: str, digits: int = 6):
+    """Rows are sorted on values rounded to ``digits`` significant digits, then compared
+    with a relative tolerance of 1e-9 on floats."""
     con = duck(root)
-    got = rows_of_spark(df, digits)
-    want = rows_of_sql(con, sql, digits)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for a, b in zip(got, want):
-        assert a == b, f"{a} != {b}"
+    got_rows = [tuple(_norm(x, 17) for x in r) for r in df.collect()]
+    want_rows = [tuple(_norm(x, 17) for x in r) for r in con.execute(sql).fetchall()]
+    assert len(got_rows) == len(want_rows), f"row count {len(got_rows)} != {len(want_rows)}"
+
+    def key(r):
+        return repr(tuple(_norm(x, digits) for x in r))
+
+    for a, b in zip(sorted(got_rows, key=key), sorted(want_rows, key=key)):
+        assert _close(a, b), f"{a} != {b}"
