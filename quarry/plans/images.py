@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from quarry.operators.neighbours import (blocked_topk, cosine_kernel, rank_candidates, symmetric_chi2_kernel,
                                          vectors)
 from quarry.sources.tables import read_table
+from quarry.sources.textio import read_vector_index, vector_line
+from quarry.sources.textio import write_vector_index as write_index
 
 GRID = 8
 HIST_BINS = 8
@@ -326,3 +328,19 @@ d AS (SELECT q.image_id, c.image_id AS match_id,
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY image_id ORDER BY dist, match_id) AS INTEGER) AS rank FROM d)
 SELECT image_id, rank, match_id, dist, rank = 1 AND dist > 2 AND dist <= 3 AS review FROM r WHERE rank <= 3
 """
+
+
+def write_vector_index(spark: SparkSession, root: str) -> DataFrame:
+    """``(image_id, line)`` of the vector index text file: id then every value."""
+    df = read_table(spark, root, "image_vectors").filter(F.col("vec").isNotNull())
+    return df.select("image_id", vector_line(F.col("image_id"), F.col("vec")).alias("line"))
+
+
+def run_write_vector_index(spark: SparkSession, input_root: str, path: str) -> DataFrame:
+    """Batch entry point: write the index, read it back and return the ids whose values
+    did not come back identical (empty for a faithful file)."""
+    df = read_table(spark, input_root, "image_vectors").filter(F.col("vec").isNotNull()).select("image_id", "vec")
+    write_index(df, path)
+    back = read_vector_index(spark, path).withColumnRenamed("vec", "back")
+    joined = df.join(back, "image_id", "full_outer")
+    return joined.filter(~F.coalesce(F.col("vec") == F.col("back"), F.lit(False))).select("image_id")

@@ -79,3 +79,8 @@ def test_blocked_topk_equals_brute_force(spark):
     for q in range(150):
         order = sorted(range(150), key=lambda c: (-round(sims[q, c], 12), c))[:4]
         assert [got[(q, r)] for r in range(1, 5)] == order
+
+
+def test_vector_index_round_trip(spark, scratch):
+    bad = images.run_write_vector_index(spark, _root("odd"), os.path.join(scratch, "index"))
+    assert bad.count() == 0
