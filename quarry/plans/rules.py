@@ -85,7 +85,10 @@ def rule_hit_distribution(spark: SparkSession, root: str, bins: int = 20, bandwi
     binned = rows.join(broadcast_if_small(stats), "rule_name").withColumn(
         "bin",
         F.when(F.col("_max") == F.col("_min"), F.lit(0)).otherwise(
-            F.least(F.floor((F.col("x") - F.col("_min")) / ((F.col("_max") - F.col("_min")) / bins)), F.lit(bins - 1))
+            # A value on a bin edge belongs to the upper bin; the 1e-9 keeps a last-bit
+            # difference in the logarithm from moving it down.
+            F.least(F.floor((F.col("x") - F.col("_min")) / ((F.col("_max") - F.col("_min")) / bins) + F.lit(1e-9)),
+                    F.lit(bins - 1))
         ).cast("int"),
     )
     counts = binned.groupBy("rule_name", "bin").agg(F.count(F.lit(1)).alias("count"))
@@ -155,7 +158,7 @@ s AS (SELECT rule_name, min(x) AS mn, max(x) AS mx FROM r GROUP BY rule_name),
 g AS (SELECT rule_name, b AS bin, mn + b * (mx - mn) / 20 AS lo,
              CASE WHEN b = 19 THEN mx ELSE mn + (b + 1) * (mx - mn) / 20 END AS hi
       FROM s, range(0, 20) t(b)),
-c AS (SELECT r.rule_name, CASE WHEN s.mx = s.mn THEN 0 ELSE least(floor((r.x - s.mn) / ((s.mx - s.mn) / 20)), 19) END AS bin,
+c AS (SELECT r.rule_name, CASE WHEN s.mx = s.mn THEN 0 ELSE least(floor((r.x - s.mn) / ((s.mx - s.mn) / 20) + 1e-9), 19) END AS bin,
              count(*) AS n FROM r JOIN s USING (rule_name) GROUP BY ALL),
 k AS (SELECT g.rule_name, g.bin, avg(exp(-power(((g.lo + g.hi) / 2 - r.x) / 0.5, 2) / 2) / (0.5 * sqrt(2 * pi()))) AS density
       FROM g JOIN r USING (rule_name) GROUP BY ALL)
