@@ -3,6 +3,9 @@ filter and per-access-point strength filter."""
 
 from __future__ import annotations
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,3 +117,37 @@ m AS (SELECT mall_id, bssid, avg(strength) AS group_mean FROM o GROUP BY ALL)
 SELECT o.visit_id, o.bssid, o.strength, m.group_mean FROM o JOIN m USING (mall_id, bssid)
 WHERE o.strength >= m.group_mean
 """
+
+
+def _model_features(df: DataFrame) -> DataFrame:
+    """Mall one-hot, ranked Wi-Fi strengths (missing as -120 dBm) and calendar fields
+    (missing as -1) as one vector."""
+    strengths = F.transform("strengths", lambda s: F.coalesce(s.cast("double"), F.lit(-120.0)))
+    cal = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in ("month", "weekday", "minute_of_day")])
+    base = df.withColumn("_wifi", array_to_vector(strengths)).withColumn("_cal", array_to_vector(cal))
+    indexed = StringIndexer(inputCol="mall_id", outputCol="_mall_i", handleInvalid="keep").fit(base).transform(base)
+    hot = OneHotEncoder(inputCol="_mall_i", outputCol="_mall_v", dropLast=False).fit(indexed).transform(indexed)
+    return VectorAssembler(inputCols=["_mall_v", "_wifi", "_cal"], outputCol="features").transform(hot)
+
+
+def shop_impute_by_model(spark: SparkSession, root: str, trees: int = 30, seed: int = 7) -> DataFrame:
+    """Missing coordinates from a random forest per coordinate, fitted on visits with
+    both coordinates; predictions are kept inside their mall's known coordinate range
+    (a tiny per-mall aggregate), known values are unchanged."""
+    feats = shop_visit_features(spark, root).join(visits(spark, root).select("visit_id", "mall_id"), "visit_id")
+    data = _model_features(feats)
+    complete = data.filter(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+    ranges = broadcast_if_small(complete.groupBy("mall_id").agg(
+        *[F.min(c).alias(f"_lo_{c}") for c in ("longitude", "latitude")],
+        *[F.max(c).alias(f"_hi_{c}") for c in ("longitude", "latitude")]))
+    out = data.filter(F.col("longitude").isNull() | F.col("latitude").isNull())
+    for c in ("longitude", "latitude"):
+        model = RandomForestRegressor(featuresCol="features", labelCol=c, predictionCol=f"_p_{c}",
+                                      numTrees=trees, seed=seed).fit(complete)
+        out = model.transform(out)
+    out = out.join(ranges, "mall_id", "left")
+    filled = [F.coalesce(F.col(c), F.least(F.greatest(F.col(f"_p_{c}"), F.col(f"_lo_{c}")), F.col(f"_hi_{c}")),
+                         F.col(f"_p_{c}")).alias(c) for c in ("longitude", "latitude")]
+    imputed = out.select("visit_id", *filled, F.lit(True).alias("imputed"))
+    known = complete.select("visit_id", "longitude", "latitude", F.lit(False).alias("imputed"))
+    return known.unionByName(imputed)

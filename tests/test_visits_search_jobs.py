@@ -78,3 +78,27 @@ def test_cache_merge_keeps_first_stored_row(spark, scratch):
     assert kinds <= {"rejected", "hit", "stored", "failed"}
     n_stored = spark.read.parquet(outcomes).filter(F.col("outcome") == "stored").count()
     assert n_stored == stored.count()
+
+
+def test_impute_by_model_keeps_known_and_fills_within_mall_range(spark):
+    root = _root("sf0.01")
+    got = {r["visit_id"]: r for r in shops.shop_impute_by_model(spark, root).collect()}
+    raw = {r["visit_id"]: r for r in shops.visits(spark, root).collect()}
+    assert set(got) == set(raw)
+    ranges = {}
+    for r in raw.values():
+        if r["longitude"] is not None and r["latitude"] is not None:
+            lo = ranges.setdefault(r["mall_id"], [[r["longitude"], r["latitude"]], [r["longitude"], r["latitude"]]])
+            lo[0] = [min(lo[0][0], r["longitude"]), min(lo[0][1], r["latitude"])]
+            lo[1] = [max(lo[1][0], r["longitude"]), max(lo[1][1], r["latitude"])]
+    for vid, r in got.items():
+        src = raw[vid]
+        if src["longitude"] is not None:
+            assert r["longitude"] == src["longitude"]
+        if src["latitude"] is not None:
+            assert r["latitude"] == src["latitude"]
+        assert r["imputed"] == (src["longitude"] is None or src["latitude"] is None)
+        if r["imputed"] and src["mall_id"] in ranges:
+            (x0, y0), (x1, y1) = ranges[src["mall_id"]]
+            wx, wy = 0.1 * (x1 - x0), 0.1 * (y1 - y0)
+            assert x0 - wx <= r["longitude"] <= x1 + wx and y0 - wy <= r["latitude"] <= y1 + wy
