@@ -344,3 +344,59 @@ def run_write_vector_index(spark: SparkSession, input_root: str, path: str) -> D
     back = read_vector_index(spark, path).withColumnRenamed("vec", "back")
     joined = df.join(back, "image_id", "full_outer")
     return joined.filter(~F.coalesce(F.col("vec") == F.col("back"), F.lit(False))).select("image_id")
+
+
+# Region descriptors: HSV bins per channel (hue 0-179, saturation and value 0-255).
+HSV_BINS = (8, 12, 3)
+REGIONS = ("top_left", "top_right", "bottom_right", "bottom_left", "centre")
+
+
+def _hsv_bin(r: Column, g: Column, b: Column, bins=HSV_BINS) -> Column:
+    """Joint HSV bin of 8-bit RGB, hue on the 0-179 half-degree scale."""
+    r, g, b = r.cast("double"), g.cast("double"), b.cast("double")
+    v = F.greatest(r, g, b)
+    mn = F.least(r, g, b)
+    d = v - mn
+    s = F.when(v > 0, d / v * 255.0).otherwise(0.0)
+    h = (F.when(d == 0, 0.0).when(v == r, 60.0 * (g - b) / d).when(v == g, 120.0 + 60.0 * (b - r) / d)
+         .otherwise(240.0 + 60.0 * (r - g) / d))
+    h = F.when(h < 0, h + 360.0).otherwise(h) / 2.0
+    hb = F.least(F.floor(h * bins[0] / 180.0), F.lit(bins[0] - 1))
+    sb = F.least(F.floor(s * bins[1] / 256.0), F.lit(bins[1] - 1))
+    vb = F.least(F.floor(v * bins[2] / 256.0), F.lit(bins[2] - 1))
+    return (hb * bins[1] * bins[2] + sb * bins[2] + vb).cast("int")
+
+
+def _region(x: Column, y: Column, w: Column, h: Column) -> Column:
+    """0-3 for the corners outside the central ellipse (axes 75% of the size), 4 inside."""
+    cx, cy = w / 2.0, h / 2.0
+    ax, ay = F.floor(w * 0.75) / 2.0, F.floor(h * 0.75) / 2.0
+    inside = (ax > 0) & (ay > 0) & ((F.pow((x - cx) / ax, 2) + F.pow((y - cy) / ay, 2)) <= 1.0)
+    corner = (F.when((x < cx) & (y < cy), 0).when((x >= cx) & (y < cy), 1)
+              .when((x >= cx) & (y >= cy), 2).otherwise(3))
+    return F.when(inside, 4).otherwise(corner)
+
+
+def thumbnail_region_descriptors(spark: SparkSession, root: str) -> DataFrame:
+    """``(image_id, descriptor)``: per region (four corners outside the central ellipse,
+    then the ellipse) an HSV histogram of 8 x 12 x 3 bins, each L2-normalised, 1,440
+    values. Counts are a partial-then-final aggregate of (image, region, bin)."""
+    valid, _ = thumbnail_table(spark, root)
+    per = int(np.prod(HSV_BINS))
+    w, h = F.col("width"), F.col("height")
+
+    def cell(i):
+        x, y = i % w, F.floor(i / w)
+        rgb = F.col("rgb")
+        return F.struct(_region(x, y, w, h).alias("region"),
+                        _hsv_bin(F.element_at(rgb, i * 3 + 1), F.element_at(rgb, i * 3 + 2),
+                                 F.element_at(rgb, i * 3 + 3)).alias("bin"))
+
+    cells = valid.select("image_id", F.explode(F.transform(F.sequence(F.lit(0), w * h - 1), cell)).alias("c"))
+    counts = cells.groupBy("image_id", "c.region", "c.bin").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    norms = counts.groupBy("image_id", "region").agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("_l2"))
+    scaled = counts.join(norms, ["image_id", "region"]).select(
+        "image_id", (F.col("region") * per + F.col("bin")).alias("k"), (F.col("n") / F.col("_l2")).alias("v"))
+    per_image = scaled.groupBy("image_id").agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("m"))
+    return per_image.select("image_id", F.transform(F.sequence(F.lit(0), F.lit(per * len(REGIONS) - 1)),
+                                                    lambda j: F.coalesce(F.col("m")[j], F.lit(0.0))).alias("descriptor"))

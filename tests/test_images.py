@@ -84,3 +84,50 @@ def test_blocked_topk_equals_brute_force(spark):
 def test_vector_index_round_trip(spark, scratch):
     bad = images.run_write_vector_index(spark, _root("odd"), os.path.join(scratch, "index"))
     assert bad.count() == 0
+
+
+def _hsv_bin_py(r, g, b):
+    v, mn = max(r, g, b), min(r, g, b)
+    d = v - mn
+    s = d / v * 255.0 if v > 0 else 0.0
+    if d == 0:
+        h = 0.0
+    elif v == r:
+        h = 60.0 * (g - b) / d
+    elif v == g:
+        h = 120.0 + 60.0 * (b - r) / d
+    else:
+        h = 240.0 + 60.0 * (r - g) / d
+    h = (h + 360.0 if h < 0 else h) / 2.0
+    hb, sb, vb = min(int(h * 8 // 180), 7), min(int(s * 12 // 256), 11), min(int(v * 3 // 256), 2)
+    return hb * 36 + sb * 3 + vb
+
+
+def _region_py(x, y, w, h):
+    cx, cy = w / 2.0, h / 2.0
+    ax, ay = (w * 3 // 4) / 2.0, (h * 3 // 4) / 2.0
+    if ax > 0 and ay > 0 and ((x - cx) / ax) ** 2 + ((y - cy) / ay) ** 2 <= 1.0:
+        return 4
+    if x < cx and y < cy:
+        return 0
+    if x >= cx and y < cy:
+        return 1
+    return 2 if x >= cx else 3
+
+
+def test_region_descriptors_match_pixel_loop(spark):
+    root = _root("odd")
+    got = {r["image_id"]: np.array(r["descriptor"]) for r in images.thumbnail_region_descriptors(spark, root).collect()}
+    valid, _ = images.thumbnail_table(spark, root)
+    for row in valid.collect():
+        w, h, rgb = row["width"], row["height"], row["rgb"]
+        hist = np.zeros(5 * 288)
+        for i in range(w * h):
+            reg = _region_py(i % w, i // w, w, h)
+            hist[reg * 288 + _hsv_bin_py(*rgb[3 * i:3 * i + 3])] += 1
+        for reg in range(5):
+            part = hist[reg * 288:(reg + 1) * 288]
+            norm = np.sqrt((part * part).sum())
+            if norm > 0:
+                hist[reg * 288:(reg + 1) * 288] = part / norm
+        assert got[row["image_id"]] == pytest.approx(hist, abs=1e-12)
