@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.hashing import seeded_uniform
 from quarry.operators.neighbours import (blocked_topk, cosine_kernel, rank_candidates, symmetric_chi2_kernel,
                                          vectors)
 from quarry.sources.tables import read_table
@@ -400,3 +401,46 @@ def thumbnail_region_descriptors(spark: SparkSession, root: str) -> DataFrame:
     per_image = scaled.groupBy("image_id").agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("m"))
     return per_image.select("image_id", F.transform(F.sequence(F.lit(0), F.lit(per * len(REGIONS) - 1)),
                                                     lambda j: F.coalesce(F.col("m")[j], F.lit(0.0))).alias("descriptor"))
+
+
+def augment(valid: DataFrame, copies: int = 2, size: int = 16, seed: int = 17, draws: dict | None = None) -> DataFrame:
+    """``(image_id, copy, mirrored, rgb)``: each copy samples a window of the source of
+    (W/scale) x (H/scale) at a crop offset, nearest pixel per output cell, optionally
+    mirrored left-right, with a brightness change clamped to 0..255. Draws are pure
+    functions of (seed, image_id, copy); ``draws`` fixes them (scale, fx, fy, mirror,
+    delta) for checks."""
+    df = valid.select("image_id", "width", "height", "rgb",
+                      F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy"))
+
+    def u(k):
+        return seeded_uniform(seed, F.col("image_id"), F.col("copy"), F.lit(k))
+
+    d = draws or {}
+    scale = F.lit(d["scale"]) if "scale" in d else F.lit(1.0) + u(0) * 0.2
+    fx = F.lit(d["fx"]) if "fx" in d else u(1)
+    fy = F.lit(d["fy"]) if "fy" in d else u(2)
+    mirror = F.lit(d["mirror"]) if "mirror" in d else u(3) < 0.5
+    delta = F.lit(d["delta"]) if "delta" in d else F.floor(u(4) * 41).cast("int") - 20
+    w, h = F.col("width").cast("double"), F.col("height").cast("double")
+    drawn = df.select("image_id", "copy", "width", "rgb", mirror.alias("mirrored"), delta.cast("int").alias("delta"),
+                      (w / scale).alias("cw"), (h / scale).alias("ch"),
+                      (fx * (w - w / scale)).alias("dx"), (fy * (h - h / scale)).alias("dy"))
+
+    def value(j):
+        p = F.floor(j / 3).cast("int")
+        c = j % 3
+        ox = p % size
+        oy = F.floor(p / size).cast("int")
+        ox = F.when(F.col("mirrored"), F.lit(size - 1) - ox).otherwise(ox)
+        sx = F.least(F.floor(F.col("dx") + (ox + 0.5) * F.col("cw") / size), F.col("width") - 1).cast("int")
+        sy = F.floor(F.col("dy") + (oy + 0.5) * F.col("ch") / size).cast("int")
+        v = F.element_at(F.col("rgb"), (sy * F.col("width") + sx) * 3 + c + 1).cast("int") + F.col("delta")
+        return F.least(F.greatest(v, F.lit(0)), F.lit(255))
+
+    return drawn.select("image_id", F.col("copy").cast("int").alias("copy"), "mirrored",
+                        F.transform(F.sequence(F.lit(0), F.lit(size * size * 3 - 1)), value).alias("rgb"))
+
+
+def augment_thumbnails(spark: SparkSession, root: str, copies: int = 2, seed: int = 17) -> DataFrame:
+    valid, _ = thumbnail_table(spark, root)
+    return augment(valid, copies, 16, seed)

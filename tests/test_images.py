@@ -131,3 +131,17 @@ def test_region_descriptors_match_pixel_loop(spark):
             if norm > 0:
                 hist[reg * 288:(reg + 1) * 288] = part / norm
         assert got[row["image_id"]] == pytest.approx(hist, abs=1e-12)
+
+
+def test_augment_laws(spark):
+    root = _root("odd")
+    valid, _ = images.thumbnail_table(spark, root)
+    rows = images.augment_thumbnails(spark, root).collect()
+    assert len(rows) == 2 * valid.count()
+    assert len({(r["image_id"], r["copy"]) for r in rows}) == len(rows)
+    assert all(len(r["rgb"]) == 768 and min(r["rgb"]) >= 0 and max(r["rgb"]) <= 255 for r in rows)
+    fixed = images.augment(valid.filter("width = 16 and height = 16"), 1, 16, 1,
+                           draws={"scale": 1.0, "fx": 0.0, "fy": 0.0, "mirror": False, "delta": 0})
+    src = {r["image_id"]: list(r["rgb"]) for r in valid.filter("width = 16 and height = 16").collect()}
+    got = {r["image_id"]: list(r["rgb"]) for r in fixed.collect()}
+    assert got and got == src
