@@ -49,3 +49,25 @@ def scrub_for_training(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of space-separated words of a single-spaced, trimmed string."""
     return F.when(F.length(text) == 0, F.lit(0)).otherwise(F.size(F.split(text, " ")))
+
+
+def name_title(name: Column) -> Column:
+    """The title between the first comma and the following full stop, trimmed
+    ('Braund, Mr. Owen' -> 'Mr'); null when the name has no such part."""
+    t = F.trim(F.regexp_extract(name, r"^[^,]*,\s*([^.]*)\.", 1))
+    return F.when(F.length(t) > 0, t)
+
+
+def cabin_letter(cabin: Column) -> Column:
+    """First letter of the cabin, or 'X' when the cabin is missing or empty."""
+    c = F.trim(cabin)
+    return F.when(c.isNull() | (F.length(c) == 0), F.lit("X")).otherwise(F.substring(c, 1, 1))
+
+
+def ticket_prefix(ticket: Column) -> Column:
+    """The ticket's leading text without dots and slashes ('STON/O2. 3101282' ->
+    'STONO2'), or 'X' when the ticket is all digits or missing."""
+    t = F.trim(ticket)
+    parts = F.split(t, " ")
+    head = F.translate(F.element_at(parts, 1), "./", "")
+    return F.when(t.isNull() | t.rlike("^[0-9]*$") | (F.size(parts) < 2), F.lit("X")).otherwise(head)
