@@ -242,7 +242,8 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
                 "_rest": batch.column("_rest"), "text": pa.array(out, pa.string()),
                 "n_words": pa.array(words, pa.int64()), "n_removed": pa.array(removed, pa.int64())})
 
-    candidates = keyed.join(_repeated(keyed.mapInArrow(anchors, _PLACES)), ["_id", "_tag"])
+    # Both joins take the same columns of the texts, so Spark shuffles the texts once.
+    candidates = texts.join(_repeated(keyed.mapInArrow(anchors, _PLACES)), ["_id", "_tag"])
     found = _repeated(candidates.mapInArrow(windows, _PLACES))
     done = texts.join(found, ["_id", "_tag"], "left").mapInArrow(
         cut, schema.add("n_words", "long").add("n_removed", "long"))
