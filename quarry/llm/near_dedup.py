@@ -71,9 +71,12 @@ def _sketches(docs: DataFrame, size: int, similarity: float) -> DataFrame:
 
 def _comparisons(sketches: DataFrame) -> DataFrame:
     """For each distinct set that shares a bucket, a text that has it and the comparisons it
-    takes part in. A large bucket is cut into blocks; each pair of blocks is one comparison."""
+    takes part in. Buckets with the same members are one. A large bucket is cut into blocks;
+    each pair of blocks is one comparison."""
+    bucket = Window.partitionBy("bucket")
     shared = (sketches.select("node", F.explode("buckets").alias("bucket")).distinct()
-              .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("n > 1")
+              .withColumns({"n": F.count(F.lit(1)).over(bucket), "members": F.bit_xor(F.xxhash64("node")).over(bucket)}).where("n > 1")
+              .select("node", F.col("members").alias("bucket"), "n").distinct()
               .withColumn("blocks", F.ceil(F.col("n") / _BLOCK).cast("int"))
               .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
               .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))))

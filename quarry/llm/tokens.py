@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from functools import lru_cache
-
-import numpy as np
+from struct import pack
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-_MOST_WORDS = 600_000
+_MOST_WORDS = 1_000_000
+_MARKS = b".,;:!?*#%&$|"
 
 
 def tokenizer_path(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> str:
@@ -34,24 +35,39 @@ class Encoder:
             model.no_truncation()
             model.no_padding()
             self._ids = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
-        whole, *parts = self._ids(["a b\n\t c's", "a", "b", "c's"])
-        #: True if white space only parts words, so that a text's ids are those of its words.
+        whole, *parts = self._ids(["a b\n\t c's d1!!|", "a", "b", "c's", "d1", "!!|"])
+        #: True if white space only parts words and closing marks are encoded apart, so that a
+        #: text's ids are those of its words and marks.
         self.by_word = path.endswith(".json") and whole == sum(parts, [])
         self._known: dict[bytes, bytes] = {}
 
+    def _packed_ids(self, texts: list[bytes]) -> list[bytes]:
+        return [pack(f"<{len(x)}I", *x) for x in self._ids([t.decode() for t in texts])]
+
+    def _learn(self, words: Iterable[bytes]) -> None:
+        """Store the ids of new words. Marks after a letter or digit are looked up apart, which
+        leaves far fewer different strings to encode."""
+        parts = {}
+        for w in words:
+            stem = w.rstrip(_MARKS)
+            parts[w] = (stem, w[len(stem):]) if stem != w and stem[-1:].isalnum() else (w,)
+        new = list({p for pair in parts.values() for p in pair if p not in self._known})
+        self._known.update(zip(new, self._packed_ids(new)))
+        for w, pair in parts.items():
+            self._known[w] = b"".join(map(self._known.__getitem__, pair))
+
     def packed(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if not self.by_word:
-            return [np.array(x, "<u4").tobytes() for x in self._ids([t.decode() for t in texts])]
+            return self._packed_ids(texts)
         out = []
         for text in texts:
             words = text.split()
-            new = [w for w in dict.fromkeys(words) if w not in self._known]
+            if len(self._known) > _MOST_WORDS:
+                self._known = {}
+            new = set(words).difference(self._known)
             if new:
-                if len(self._known) > _MOST_WORDS:
-                    self._known = {}
-                    new = list(dict.fromkeys(words))
-                self._known.update(zip(new, [np.array(x, "<u4").tobytes() for x in self._ids([w.decode() for w in new])]))
+                self._learn(new)
             out.append(b"".join(map(self._known.__getitem__, words)))
         return out
 

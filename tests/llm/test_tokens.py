@@ -8,7 +8,7 @@ import pytest
 from quarry.llm import packing, token_counts
 from quarry.llm.tokens import Encoder, tokenizer_path
 
-ODD = ["", "One  two\n\tTHREE!!", "it's 's<|endoftext|>x y", "a\x0bb\x0cc\x1cd\x85e", "é ̈x İI ΑΣ ΑΣΑ", "'ll 've x'", "\x00 a", "naïve 123 …", "日本語 text"]
+ODD = ["", "One  two\n\tTHREE!!", "it's 's<|endoftext|>x y", "a\x0bb\x0cc\x1cd\x85e", "é ̈x İI ΑΣ ΑΣΑ", "'ll 've x'", "\x00 a", "naïve 123 …", "日本語 text", "end. end.. é. …. x'. a!s \".,\" <|endoftext|>. 7% %7%"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
