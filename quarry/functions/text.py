@@ -66,8 +66,8 @@ def cabin_letter(cabin: Column) -> Column:
 
 def ticket_prefix(ticket: Column) -> Column:
     """The ticket's leading text without dots and slashes ('STON/O2. 3101282' ->
-    'STONO2'), or 'X' when the ticket is all digits or missing."""
+    'STONO2', 'LINE' -> 'LINE'), or 'X' when the ticket is all digits or missing."""
     t = F.trim(ticket)
     parts = F.split(t, " ")
     head = F.translate(F.element_at(parts, 1), "./", "")
-    return F.when(t.isNull() | t.rlike("^[0-9]*$") | (F.size(parts) < 2), F.lit("X")).otherwise(head)
+    return F.when(t.isNull() | t.rlike("^[0-9]*$"), F.lit("X")).otherwise(head)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.neighbours import vectors
-from quarry.session import checkpoint_dir
+from quarry.operators.components import connected_components
 
 
 def bind(value: Column, body) -> Column:
@@ -154,24 +154,11 @@ def radius_pairs(df: DataFrame, threshold: float, block_rows: int = 1024, simila
             .applyInPandas(close, "a long, b long"))
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``(id, label)``: label = smallest id in the node's connected component, by
-    repeated min-label propagation over ``edges`` (a, b), which must hold both
-    directions. Each round is checkpointed to the shared folder to cut lineage."""
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = edges.join(labels.withColumnRenamed("id", "b"), "b").groupBy("a").agg(
-            F.min("label").alias("offer"))
-        new = labels.join(offers.withColumnRenamed("a", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce("offer", "label") < F.col("label")).alias("_moved"))
-        new = new.checkpoint(eager=True)
-        if new.filter("_moved").limit(1).count() == 0:
-            return new.drop("_moved")
-        labels = new.drop("_moved")
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, label)``: label = smallest id in the node's connected component over ``edges``
+    (a, b). A node without edges is its own component."""
+    found = connected_components(edges, "a", "b").withColumnRenamed("node", "id")
+    return nodes.select("id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("label"))
 
 
 def covariance_stats(df: DataFrame, vec: str = "vec") -> tuple[int, np.ndarray, np.ndarray]:

@@ -1,10 +1,8 @@
 """Watch-list screening as equi-joins.
 
-A watch list is matched against a corpus by emitting, for each document, the word or
-character n-grams whose length equals a term length present in the list, and joining
-them with the (small, size-checked) term table. Hits are counted with a partial
-aggregate before the only shuffle. Overlapping and nested hits all count, because every
-start position is emitted.
+Every place of a text meets the terms that begin with the same word or characters, and the
+rest of each term is compared there. Overlapping and nested hits all count, because every
+start is looked at.
 """
 
 from __future__ import annotations
@@ -13,10 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import screening_normalize, strip_padding
-from quarry.operators.joins import broadcast_if_small
-
-# Above this many distinct first words/characters, positions are not pre-filtered.
-MAX_PREFILTER_KEYS = 256
 
 
 def parse_watchlist(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -46,37 +40,23 @@ def parse_watchlist(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return terms, quarantine
 
 
-def _positions(n_last: Column, keep=None) -> Column:
-    """1..n_last (empty when n_last < 1), optionally filtered."""
-    seq = F.when(n_last >= 1, F.sequence(F.lit(1), n_last)).otherwise(F.array().cast("array<int>"))
-    return F.filter(seq, keep) if keep is not None else seq
-
-
-def _grams_at(arr: Column, lengths: list[int], sep: str):
-    size = F.size(arr)
-    return lambda i: F.array(*[
-        F.when(i + F.lit(n - 1) <= size, F.array_join(F.slice(arr, i, n), sep)) for n in lengths
-    ])
-
-
-def array_ngrams(arr: Column, lengths: list[int], sep: str, keep=None) -> Column:
-    """Every run of ``n`` consecutive elements of ``arr`` joined by ``sep``, for each ``n``
-    in ``lengths`` (null where the run would pass the end); ``keep(i)`` restricts the start
-    positions. ``arr`` must be a column reference, so it is evaluated once per row."""
-    pos = _positions(F.size(arr), keep)
-    return F.flatten(F.transform(pos, _grams_at(arr, lengths, sep)))
-
-
 def code_points(text: Column) -> Column:
     """The code points of ``text`` as an array of one-character strings."""
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
 
-def _small_list(df: DataFrame, col: str, limit: int) -> list | None:
-    rows = df.select(col).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(r[0] for r in rows)
+def _hits(starts: DataFrame, terms: DataFrame, ends: Column) -> DataFrame:
+    """Count the terms found at each start. ``starts`` holds ``(doc_id, key, rest)``, ``terms``
+    ``(key, term, reason)``; ``ends`` tells whether ``rest`` begins with the whole term."""
+    found = starts.join(terms.select("key", "term").distinct(), "key").where(ends).groupBy("doc_id", "term").agg(
+        F.count(F.lit(1)).alias("cnt"))
+    return found.join(terms.select("term", "reason").distinct(), "term").select("doc_id", "term", "reason", "cnt")
+
+
+def _each_start(items: Column, item) -> Column:
+    """One row for each place in ``items``, with the fields that ``item(place)`` gives."""
+    places = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items))).otherwise(F.array().cast("array<int>"))
+    return F.inline(F.transform(places, item))
 
 
 def scan_watchlist(docs: DataFrame, terms: DataFrame, text_col: str = "clean_text",
@@ -84,54 +64,27 @@ def scan_watchlist(docs: DataFrame, terms: DataFrame, text_col: str = "clean_tex
     """Whole-word and phrase hits: ``(doc_id, term, reason, cnt)``.
 
     ``docs`` holds single-spaced, padded text (see ``screening_normalize``); ``terms`` holds
-    ``(reason, term, term_words)``. A hit is an occurrence of ' term ' in the text.
+    ``(reason, term, term_words)``. A hit is an occurrence of ' term ' in the text. Places meet
+    terms on their first word; what follows is then compared up to the longest term.
     """
-    distinct_terms = terms.select("term", "term_words").distinct()
-    lengths = _small_list(distinct_terms, "term_words", 10_000) or []
-    if not lengths:
-        return docs.sparkSession.createDataFrame([], "doc_id BIGINT, term STRING, reason STRING, cnt BIGINT")
-    firsts = _small_list(
-        distinct_terms.select(F.split("term", " ")[0].alias("w")), "w", MAX_PREFILTER_KEYS
-    )
-    words = docs.select(F.col(id_col).alias("doc_id"), F.split(F.trim(F.col(text_col)), " ").alias("words"))
-    keep = None
-    if firsts:
-        first_arr = F.array(*[F.lit(w) for w in firsts])
-
-        def keep(i):
-            return F.array_contains(first_arr, F.element_at(F.col("words"), i))
-    grams = words.select("doc_id", F.explode(array_ngrams(F.col("words"), lengths, " ", keep)).alias("term"))
-    counts = (
-        grams.join(broadcast_if_small(distinct_terms.select("term")), "term")
-        .groupBy("doc_id", "term")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    reasons = broadcast_if_small(terms.select("term", "reason").distinct())
-    return counts.join(reasons, "term").select("doc_id", "term", "reason", "cnt")
+    longest = terms.agg(F.max("term_words")).first()[0] or 1
+    words = F.col("words")
+    starts = docs.select(F.col(id_col).alias("doc_id"), F.split(F.trim(F.col(text_col)), " ").alias("words")).select(
+        "doc_id", _each_start(words, lambda i: F.struct(
+            F.element_at(words, i).alias("key"), F.array_join(F.slice(words, i, longest), " ").alias("rest"))))
+    keyed = terms.select(F.split("term", " ")[0].alias("key"), "term", "reason")
+    return _hits(starts, keyed, (F.col("rest") == F.col("term")) | F.startswith("rest", F.concat("term", F.lit(" "))))
 
 
 def scan_substrings(docs: DataFrame, terms: DataFrame, text_col: str = "clean_text",
                     id_col: str = "doc_id") -> DataFrame:
-    """Raw substring hits, overlaps counted: ``(doc_id, term, reason, cnt)``."""
-    distinct_terms = terms.select("term").distinct().withColumn("term_len", F.length("term"))
-    lengths = _small_list(distinct_terms, "term_len", 10_000) or []
-    if not lengths:
-        return docs.sparkSession.createDataFrame([], "doc_id BIGINT, term STRING, reason STRING, cnt BIGINT")
-    firsts = _small_list(distinct_terms.select(F.substring("term", 1, 1).alias("c")), "c",
-                         MAX_PREFILTER_KEYS)
-    chars = docs.select(F.col(id_col).alias("doc_id"), code_points(F.col(text_col)).alias("chars"))
-    keep = None
-    if firsts:
-        # A code point occurs in the string of first characters exactly when it is one of them.
-        first_str = F.lit("".join(firsts))
-
-        def keep(i):
-            return F.instr(first_str, F.element_at(F.col("chars"), i)) > 0
-    grams = chars.select("doc_id", F.explode(array_ngrams(F.col("chars"), lengths, "", keep)).alias("term"))
-    counts = (
-        grams.join(broadcast_if_small(distinct_terms.select("term")), "term")
-        .groupBy("doc_id", "term")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    reasons = broadcast_if_small(terms.select("term", "reason").distinct())
-    return counts.join(reasons, "term").select("doc_id", "term", "reason", "cnt")
+    """Raw substring hits, overlaps counted: ``(doc_id, term, reason, cnt)``. Places meet terms
+    on as many characters as the shortest term has."""
+    shortest, longest = terms.agg(F.min(F.length("term")), F.max(F.length("term"))).first()
+    chars = F.col("chars")
+    starts = docs.select(F.col(id_col).alias("doc_id"), code_points(F.col(text_col)).alias("chars")).select(
+        "doc_id", _each_start(chars, lambda i: F.struct(
+            F.array_join(F.slice(chars, i, shortest or 1), "").alias("key"),
+            F.array_join(F.slice(chars, i, longest or 1), "").alias("rest"))))
+    keyed = terms.select(F.substring("term", 1, shortest or 1).alias("key"), "term", "reason")
+    return _hits(starts, keyed, F.startswith("rest", "term"))

@@ -73,13 +73,17 @@ def bind(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+#: More than the rounding error of a mean, less than any true difference of two greys.
+ROUNDING = 1e-9
+
+
 def average_hash(grid: Column) -> Column:
     """64-bit hash: bit i set when grid[i] is at least the mean of the grid."""
     def with_grid(g):
         def with_mean(mean):
             return F.aggregate(
                 F.sequence(F.lit(0), F.lit(HASH_BITS - 1)), F.lit(0).cast("long"),
-                lambda acc, i: acc.bitwiseOR(F.when(F.element_at(g, i + 1) >= mean,
+                lambda acc, i: acc.bitwiseOR(F.when(F.element_at(g, i + 1) >= mean - ROUNDING,
                                                     F.call_function("shiftleft", F.lit(1).cast("long"), i))
                                              .otherwise(F.lit(0).cast("long"))))
         return bind(F.aggregate(g, F.lit(0.0), lambda a, v: a + v) / F.lit(HASH_BITS), with_mean)
@@ -307,7 +311,7 @@ QUALIFY rank <= 10
 IMAGE_HASHES_SQL = f"""
 WITH g AS ({THUMBNAIL_GREY_SQL}),
 m AS (SELECT image_id, avg(grey) AS mean FROM g GROUP BY image_id)
-SELECT g.image_id, CAST(sum(CASE WHEN g.grey >= m.mean THEN CAST(1 AS UBIGINT) << (8 * g.y + g.x) ELSE 0 END) AS UBIGINT) AS h
+SELECT g.image_id, CAST(sum(CASE WHEN g.grey >= m.mean - 1e-9 THEN CAST(1 AS UBIGINT) << (8 * g.y + g.x) ELSE 0 END) AS UBIGINT) AS h
 FROM g JOIN m USING (image_id) GROUP BY g.image_id
 """
 

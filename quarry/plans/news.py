@@ -109,20 +109,16 @@ def parse_labelled_lines(lines: DataFrame, col: str = "value") -> DataFrame:
 
 
 def run_write_labelled_news(spark: SparkSession, input_root: str, output_path: str) -> DataFrame:
-    """Write the lines as a text file, read them back and return the lines whose text or
-    label did not survive the round trip (an empty result means a clean write)."""
+    """Write the lines as a text file, read them back and return ``(text, label, written,
+    read)`` for each text and label whose numbers differ (none after a clean write)."""
     lines = write_labelled_news(spark, input_root)
+    lines.select("line").write.mode("overwrite").text(output_path)
     docs = read_news_documents(spark, input_root, "timeliness").select(
-        "doc_id", strip_padding(screening_normalize(F.col("text"))).alias("want_text"),
-        F.col("label").alias("want_label"))
-    lines.select(F.concat_ws("\t", F.col("doc_id").cast("string"), "line")).write.mode("overwrite").text(output_path)
-    back = spark.read.text(output_path).select(
-        F.split_part(F.col("value"), F.lit("\t"), F.lit(1)).cast("long").alias("doc_id"),
-        F.substring_index(F.col("value"), "\t", -1).alias("line"))
-    parsed = parse_labelled_lines(back, "line")
-    joined = docs.join(parsed, "doc_id", "full_outer")
-    bad = ~(F.col("text").eqNullSafe(F.col("want_text")) & F.col("label").eqNullSafe(F.col("want_label")))
-    return joined.filter(bad).select("doc_id", "line")
+        strip_padding(screening_normalize(F.col("text"))).alias("text"), "label", F.lit(1).alias("n"))
+    back = spark.read.text(output_path).select(F.monotonically_increasing_id().alias("doc_id"), F.col("value").alias("line"))
+    both = docs.union(parse_labelled_lines(back, "line").select("text", "label", F.lit(-1)))
+    return both.groupBy("text", "label").agg(F.count_if(F.col("n") > 0).alias("written"), F.count_if(F.col("n") < 0).alias("read")).where(
+        "written <> read")
 
 
 def downsample_news(spark: SparkSession, root: str, cap: int = 1000) -> DataFrame:
@@ -194,33 +190,19 @@ def run_encode_news_tokens(spark: SparkSession, input_root: str, output_root: st
     encode_tokens(words, vocab, width).write.mode("overwrite").parquet(f"{output_root}/token_ids")
 
 
-# A character vocabulary up to this size becomes a map literal inside the projection; a
-# larger one (text with a very wide alphabet) is joined instead.
-MAX_INLINE_ALPHABET = 100_000
-
-
 def char_windows(docs: DataFrame, text_col: str, length: int) -> DataFrame:
     """``(doc_id, chunk, x, y)``: disjoint chunks of ``length + 1`` characters from the start
     of each text, a shorter remainder dropped; x = ids of the first ``length`` characters,
     y = ids of the last ``length``. Ids number the distinct characters in code-point order
     from 0."""
     span = length + 1
-    chars = docs.select(F.explode(F.split(F.col(text_col), "")).alias("ch")).distinct()
+    chars = docs.select(F.explode(F.split(F.col(text_col), "")).alias("ch")).where("ch <> ''").distinct()
     ranked = global_rank(chars, [F.col("ch")], rank_col="_cr").select("ch", (F.col("_cr") - 1).cast("int").alias("id"))
     n_chunks = F.floor(F.length(text_col) / span).cast("int")
     chunks = docs.filter(n_chunks >= 1).select(
         "doc_id", F.col(text_col).alias("_t"),
         F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("chunk"))
     start = F.col("chunk") * span + 1
-    x_chars = F.split(F.substring(F.col("_t"), start, F.lit(length)), "")
-    y_chars = F.split(F.substring(F.col("_t"), start + 1, F.lit(length)), "")
-    if ranked.limit(MAX_INLINE_ALPHABET + 1).count() <= MAX_INLINE_ALPHABET:
-        alphabet = ranked.collect()
-        lookup = F.create_map(*[v for r in alphabet for v in (F.lit(r["ch"]), F.lit(r["id"]))])
-        return chunks.select(
-            "doc_id", F.col("chunk").cast("int").alias("chunk"),
-            F.transform(x_chars, lambda c: lookup[c]).cast("array<int>").alias("x"),
-            F.transform(y_chars, lambda c: lookup[c]).cast("array<int>").alias("y"))
     pieces = chunks.select("doc_id", "chunk", F.posexplode(F.split(F.substring(F.col("_t"), start, F.lit(span)), "")).alias("pos", "ch"))
     ided = pieces.join(ranked, "ch").groupBy("doc_id", "chunk").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "id"))), lambda s: s["id"]).alias("_ids"))

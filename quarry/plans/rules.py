@@ -49,7 +49,7 @@ def rule_daily_series(spark: SparkSession, root: str) -> DataFrame:
     daily = daily_hits(spark, root)
     totals = daily.groupBy("rule_name").agg(F.sum("hits").alias("_total"))
     return daily.join(broadcast_if_small(totals), "rule_name").select(
-        "rule_name", "day", "hits", (F.col("hits") / F.col("_total")).alias("share")
+        "rule_name", "day", "hits", F.try_divide("hits", "_total").alias("share")
     )
 
 
@@ -107,11 +107,12 @@ def rule_hit_distribution(spark: SparkSession, root: str, bins: int = 20, bandwi
 
 
 def rule_channel_counts(spark: SparkSession, root: str) -> DataFrame:
-    valid, _ = split_rule_label(rule_daily(spark, root))
+    rows = rule_daily(spark, root)
+    valid, _ = split_rule_label(rows)
     counts = valid.groupBy("rule_name", "channel_id").agg(F.count(F.lit(1)).alias("n"))
     # The full table of rule names by channels is the requested output, so its size is the
     # product of the two distinct sets; the channel list is small and broadcast.
-    channels = valid.select("channel_id").distinct()
+    channels = rows.select("channel_id").distinct()
     rules = valid.select("rule_name").distinct()
     grid = rules.crossJoin(broadcast_if_small(channels))
     cond = (grid["rule_name"] == counts["rule_name"]) & grid["channel_id"].eqNullSafe(counts["channel_id"])
@@ -169,7 +170,7 @@ LEFT JOIN k ON g.rule_name = k.rule_name AND g.bin = k.bin
 
 RULE_CHANNEL_COUNTS_SQL = f"""
 WITH v AS ({_VALID_SQL}),
-grid AS (SELECT r.rule_name, c.channel_id FROM (SELECT DISTINCT rule_name FROM v) r, (SELECT DISTINCT channel_id FROM v) c),
+grid AS (SELECT r.rule_name, c.channel_id FROM (SELECT DISTINCT rule_name FROM v) r, (SELECT DISTINCT channel_id FROM rule_daily) c),
 n AS (SELECT rule_name, channel_id, count(*) AS n FROM v GROUP BY ALL)
 SELECT grid.rule_name, grid.channel_id, CAST(coalesce(n.n, 0) AS BIGINT) AS n
 FROM grid LEFT JOIN n ON grid.rule_name = n.rule_name AND grid.channel_id IS NOT DISTINCT FROM n.channel_id

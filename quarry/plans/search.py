@@ -8,20 +8,21 @@ final aggregate, so a hot query is combined map-side instead of replayed in one
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import broadcast_if_small
+from quarry.session import path_exists
 from quarry.sources.tables import read_table
 
+WHITE = " \t\n\r\f\x0b"
 BLANK = r"^[ \t\n\r\f\x0B]*$"
 
 
 def requests(spark: SparkSession, root: str) -> DataFrame:
     """Request log with repeated req_id rows once and the cache key (trimmed query)."""
     df = read_table(spark, root, "search_requests").dropDuplicates(["req_id"])
-    return df.withColumn("key", F.trim(F.col("query")))
+    return df.withColumn("key", F.btrim(F.col("query"), F.lit(WHITE)))
 
 
 def _is_ok(status) -> F.Column:
@@ -61,12 +62,9 @@ def search_cache_refresh(spark: SparkSession, root: str) -> DataFrame:
 def merge_into_cache(spark: SparkSession, new_entries: DataFrame, cache_path: str) -> DataFrame:
     """Keys already in the cache keep their row (a stored key is never recomputed); new
     keys are appended. Returns the rows appended."""
-    try:
-        existing = spark.read.parquet(cache_path).select("key")
-        fresh = new_entries.join(existing, "key", "left_anti")
-    except AnalysisException:
-        # No cache table yet: every entry is new.
-        fresh = new_entries
+    fresh = new_entries
+    if path_exists(spark, cache_path):
+        fresh = fresh.join(spark.read.parquet(cache_path).select("key"), "key", "left_anti")
     fresh.write.mode("append").parquet(cache_path)
     return fresh
 
@@ -75,7 +73,12 @@ def run_search_cache_refresh(spark: SparkSession, input_root: str, cache_path: s
     """Batch entry point: merge new keys into the cache table and write the outcomes."""
     reqs = requests(spark, input_root)
     entries = cache_entries(reqs)
-    request_outcomes(reqs, entries).write.mode("overwrite").parquet(outcomes_path)
+    outcomes = request_outcomes(reqs, entries)
+    if path_exists(spark, cache_path):  # what an earlier run stored is a hit from the first request on
+        known = spark.read.parquet(cache_path).select("key").distinct().withColumn("_known", F.lit(True))
+        outcomes = outcomes.join(reqs.select("req_id", "key").join(known, "key").select("req_id", "_known"), "req_id", "left").withColumn(
+            "outcome", F.when(F.col("_known"), F.lit("hit")).otherwise(F.col("outcome"))).drop("_known")
+    outcomes.write.mode("overwrite").parquet(outcomes_path)
     merge_into_cache(spark, entries.select("key", "req_id", "redirect", "results"), cache_path)
 
 
@@ -94,7 +97,7 @@ def search_listings(spark: SparkSession, root: str) -> DataFrame:
 # DuckDB reference SQL over the same tables (views named like the tables).
 
 SEARCH_CACHE_REFRESH_SQL = """
-WITH r AS (SELECT DISTINCT ON (req_id) *, trim(query) AS key FROM search_requests)
+WITH r AS (SELECT DISTINCT ON (req_id) *, trim(query, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS key FROM search_requests)
 SELECT key, req_id, coalesce(redirect, key) AS redirect, results FROM r
 WHERE key IS NOT NULL AND key <> '' AND lower(status) = 'ok'
 QUALIFY row_number() OVER (PARTITION BY key ORDER BY arrived_at, req_id) = 1
@@ -102,7 +105,7 @@ QUALIFY row_number() OVER (PARTITION BY key ORDER BY arrived_at, req_id) = 1
 
 SEARCH_LISTINGS_SQL = """
 WITH r AS (SELECT DISTINCT ON (req_id) * FROM search_requests WHERE lower(status) = 'ok'),
-b AS (SELECT req_id, coalesce(redirect, trim(query)) AS query_used,
+b AS (SELECT req_id, coalesce(redirect, trim(query, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS query_used,
              unnest(results) AS blk, unnest(range(1, len(results) + 1)) AS pos FROM r)
 SELECT req_id, CAST(pos AS INTEGER) AS pos, query_used, blk.title AS title, blk.link AS link, blk.summary AS summary
 FROM b

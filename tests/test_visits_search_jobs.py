@@ -70,14 +70,16 @@ def test_cache_merge_keeps_first_stored_row(spark, scratch):
     cache = os.path.join(scratch, "cache")
     outcomes = os.path.join(scratch, "outcomes")
     search.run_search_cache_refresh(spark, root, cache, outcomes)
+    first = spark.read.parquet(outcomes).filter(F.col("outcome") == "stored").count()
     search.run_search_cache_refresh(spark, root, cache, outcomes)
     stored = spark.read.parquet(cache)
+    assert first == stored.count()
     assert stored.count() == stored.select("key").distinct().count()
     assert stored.count() == search.search_cache_refresh(spark, root).count()
     kinds = {r["outcome"] for r in spark.read.parquet(outcomes).select("outcome").distinct().collect()}
     assert kinds <= {"rejected", "hit", "stored", "failed"}
-    n_stored = spark.read.parquet(outcomes).filter(F.col("outcome") == "stored").count()
-    assert n_stored == stored.count()
+    # A second run finds every key in the cache, so its requests are hits.
+    assert spark.read.parquet(outcomes).filter(F.col("outcome") == "stored").count() == 0
 
 
 def test_impute_by_model_keeps_known_and_fills_within_mall_range(spark):
