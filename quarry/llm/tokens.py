@@ -8,7 +8,7 @@ from functools import lru_cache
 from struct import pack
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-_MOST_WORDS = 1_000_000
+_MOST_WORDS = 2_000_000
 _MARKS = b".,;:!?*#%&$|"
 
 
