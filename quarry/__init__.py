@@ -8,7 +8,6 @@ Subpackages:
   profiling, encoding, metrics, similarity search, clustering, images).
 - ``plans``     the named jobs: each takes ``(spark, root)`` where ``root`` is a folder of
   Parquet tables and returns a DataFrame.
-- ``streaming`` Structured Streaming versions of the long-running jobs.
 """
 
 __version__ = "0.1.0"

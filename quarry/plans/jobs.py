@@ -4,8 +4,7 @@ Per job, events in (event_ts, event_id) order: the first event of every watched
 alerts once, up to and including the first terminal event. The final alert set is a pair
 of grouped minima (first terminal event per job; first event per job and status before
 it), so it is computed with partial aggregates rather than by replaying each job's
-events in one task. :mod:`quarry.streaming.alerts` keeps the same result current as
-events arrive.
+events in one task.
 """
 
 from __future__ import annotations
