@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_hash
@@ -57,21 +57,26 @@ def ctr_training_set(spark: SparkSession, root: str, valid_share: float = 0.2, s
     return sided.select("log_id", "label", "side", "feat_idx", "feat_val")
 
 
-def training_manifest(spark: SparkSession, filled: DataFrame, dictionary: DataFrame, sided: DataFrame) -> DataFrame:
-    """One-row manifest: field roles, numeric maxima, dictionary size, class counts per side."""
-    maxima = filled.agg(*[F.max(c).alias(c) for c in NUMERIC])
-    size = dictionary.agg(F.max("idx").alias("m"))
-    classes = sided.groupBy("side", "label").agg(F.count(F.lit(1)).alias("n")).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "side", F.col("label").cast("string")), "n"))).alias("class_counts")
-    )
-    roles = F.map_from_arrays(F.array(*[F.lit(c) for c in NUMERIC + CATEGORICAL]),
-                              F.array(*([F.lit("numeric")] * len(NUMERIC) + [F.lit("categorical")] * len(CATEGORICAL))))
-    return (
-        maxima.select(F.struct(*NUMERIC).alias("numeric_max"))
-        .join(size.select((F.col("m") + 1).alias("dictionary_size")), how="inner")
-        .join(classes, how="inner")
-        .select(roles.alias("roles"), "numeric_max", "dictionary_size", "class_counts")
-    )
+def training_manifest(filled: DataFrame, valid_share: float = 0.2) -> DataFrame:
+    """One row that describes the training set: fields, numeric maxima, number of features and
+    rows per class and side. Sides hold a fixed share of each label, so counts are enough."""
+    labels = filled.groupBy("label").agg(F.count(F.lit(1)).alias("n"), *[F.max(c).alias(c) for c in NUMERIC]).withColumn(
+        "valid", F.floor(F.col("n") * F.lit(valid_share) + F.lit(0.5)))
+
+    def rows(count: Column, clicked: bool, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.equal_null("label", F.lit(1)) == F.lit(clicked), count)), F.lit(0)).cast("long").alias(name)
+
+    train, valid = F.col("n") - F.col("valid"), F.col("valid")
+    sides = labels.agg(F.array(*[F.max(c) for c in NUMERIC]).alias("numeric_max"), rows(train, True, "train_pos"),
+                       rows(valid, True, "valid_pos"), rows(train, False, "train_neg"), rows(valid, False, "valid_neg"))
+    features = unpivot(filled, [], CATEGORICAL, "field", "value").distinct().agg((F.count(F.lit(1)) + len(NUMERIC)).alias("feature_size"))
+    return sides.crossJoin(features).select(
+        F.array(*map(F.lit, NUMERIC)).alias("numeric_fields"), F.array(*map(F.lit, CATEGORICAL)).alias("categorical_fields"),
+        "numeric_max", "feature_size", "train_pos", "valid_pos", "train_neg", "valid_neg")
+
+
+def ctr_training_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return training_manifest(filled_ad_log(spark, root))
 
 
 def run_training_set(spark: SparkSession, input_root: str, output_root: str, valid_share: float = 0.2,
@@ -84,8 +89,7 @@ def run_training_set(spark: SparkSession, input_root: str, output_root: str, val
     encoded = encode_features(filled, dictionary, NUMERIC, CATEGORICAL, ["log_id", "label"])
     sided = stratified_sides(encoded, "label", "log_id", valid_share, seed)
     sided.write.mode("overwrite").partitionBy("side").parquet(f"{output_root}/examples")
-    sided = spark.read.parquet(f"{output_root}/examples")
-    training_manifest(spark, filled, dictionary, sided).write.mode("overwrite").json(f"{output_root}/manifest")
+    training_manifest(filled, valid_share).write.mode("overwrite").json(f"{output_root}/manifest")
 
 
 def ctr_write_sparse_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -573,6 +577,18 @@ e AS (
 SELECT log_id, n_extreme FROM e WHERE n_extreme <= 2
 """
 
+CTR_TRAINING_MANIFEST_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (log_id) * FROM ad_log),
+labels AS (SELECT label IS NOT DISTINCT FROM 1 AS clicked, count(*) AS n, floor(count(*) * 0.2 + 0.5) AS valid FROM l GROUP BY label),
+features AS ({" UNION ALL ".join(f"SELECT count(DISTINCT coalesce({c}, 'N/A')) AS n FROM l" for c in CATEGORICAL)})
+SELECT {NUMERIC} AS numeric_fields, {CATEGORICAL} AS categorical_fields,
+       (SELECT [{", ".join(f"max(coalesce({c}, 0.0))" for c in NUMERIC)}] FROM l) AS numeric_max,
+       CAST(13 + (SELECT sum(n) FROM features) AS BIGINT) AS feature_size,
+       CAST(sum(n - valid) FILTER (clicked) AS BIGINT) AS train_pos, CAST(sum(valid) FILTER (clicked) AS BIGINT) AS valid_pos,
+       CAST(sum(n - valid) FILTER (NOT clicked) AS BIGINT) AS train_neg, CAST(sum(valid) FILTER (NOT clicked) AS BIGINT) AS valid_neg
+FROM labels
+"""
+
 CTR_IMPUTE_NUMERIC_SQL = f"""
 WITH l AS ({_NUM_LONG_SQL}),
 nn AS (SELECT * FROM l WHERE value IS NOT NULL),

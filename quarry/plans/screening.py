@@ -88,6 +88,22 @@ def watch_hits_by_source(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def screen_news_by_reason_daily(spark: SparkSession, root: str) -> DataFrame:
+    """``(day, reason, hits, docs)``: hits and documents with a hit, for every day with a
+    publication and every reason of the live list, so that a trend has no gaps. Documents
+    without a date count on no day."""
+    terms = live_terms(spark, root)
+    docs = latest_documents(spark, root, ["published_at"]).select(
+        F.struct("doc_id", F.to_date("published_at").alias("day")).alias("doc"), screening_normalize(F.col("text")).alias("clean_text"))
+    found = scan_watchlist(docs, terms, id_col="doc").groupBy(F.col("doc_id.day").alias("day"), "reason").agg(
+        F.sum("cnt").alias("hits"), F.count_distinct("doc_id.doc_id").alias("docs"))
+    days = (read_table(spark, root, "news_docs").groupBy("doc_id").agg(F.to_date(F.max("published_at")).alias("day"))
+            .select("day").dropna().distinct())
+    # One row per calendar day and reason: both sides stay small however many documents there are.
+    return (days.crossJoin(terms.select("reason").distinct()).join(found, ["day", "reason"], "left")
+            .select("day", "reason", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"), F.coalesce("docs", F.lit(0)).cast("long").alias("docs")))
+
+
 def run_screening(spark: SparkSession, input_root: str, output_root: str, list_name: str = "live") -> None:
     """Batch entry point: write the term table, its quarantine and the hit table."""
     terms, quarantine = watchlist_terms(spark, input_root)
@@ -169,6 +185,15 @@ WITH docs AS (
 SELECT doc_id, term, reason, CAST(count(*) AS BIGINT) AS cnt FROM hits GROUP BY doc_id, term, reason
 """
 
+SCREEN_NEWS_BY_REASON_DAILY_SQL = f"""
+WITH docs AS (SELECT doc_id, CAST(published_at AS DATE) AS day FROM ({LATEST_NEWS_SQL}) WHERE published_at IS NOT NULL),
+hits AS (SELECT docs.day, h.* FROM ({SCREEN_NEWS_SQL}) h JOIN docs ON docs.doc_id IS NOT DISTINCT FROM h.doc_id),
+reasons AS (SELECT DISTINCT reason FROM ({WATCHLIST_TERMS_SQL}) WHERE list_name = 'live')
+SELECT d.day, r.reason, CAST(coalesce(sum(h.cnt), 0) AS BIGINT) AS hits, count(DISTINCT h.doc_id) AS docs
+FROM (SELECT DISTINCT day FROM docs) d CROSS JOIN reasons r LEFT JOIN hits h ON h.day = d.day AND h.reason = r.reason
+GROUP BY ALL
+"""
+
 SCREEN_NEWS_SUBSTRINGS_SQL = f"""
 WITH docs AS (SELECT doc_id, clean_text FROM ({NORMALIZE_NEWS_TEXT_SQL})),
 live AS (SELECT DISTINCT reason, term FROM ({WATCHLIST_TERMS_SQL}) WHERE list_name = 'live'),
