@@ -72,7 +72,7 @@ def training_manifest(filled: DataFrame, valid_share: float = 0.2) -> DataFrame:
     features = unpivot(filled, [], CATEGORICAL, "field", "value").distinct().agg((F.count(F.lit(1)) + len(NUMERIC)).alias("feature_size"))
     return sides.crossJoin(features).select(
         F.array(*map(F.lit, NUMERIC)).alias("numeric_fields"), F.array(*map(F.lit, CATEGORICAL)).alias("categorical_fields"),
-        "numeric_max", "feature_size", "train_pos", "valid_pos", "train_neg", "valid_neg")
+        "numeric_max", "feature_size", "train_pos", "train_neg", "valid_pos", "valid_neg")
 
 
 def ctr_training_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -584,8 +584,8 @@ features AS ({" UNION ALL ".join(f"SELECT count(DISTINCT coalesce({c}, 'N/A')) A
 SELECT {NUMERIC} AS numeric_fields, {CATEGORICAL} AS categorical_fields,
        (SELECT [{", ".join(f"max(coalesce({c}, 0.0))" for c in NUMERIC)}] FROM l) AS numeric_max,
        CAST(13 + (SELECT sum(n) FROM features) AS BIGINT) AS feature_size,
-       CAST(sum(n - valid) FILTER (clicked) AS BIGINT) AS train_pos, CAST(sum(valid) FILTER (clicked) AS BIGINT) AS valid_pos,
-       CAST(sum(n - valid) FILTER (NOT clicked) AS BIGINT) AS train_neg, CAST(sum(valid) FILTER (NOT clicked) AS BIGINT) AS valid_neg
+       CAST(sum(n - valid) FILTER (clicked) AS BIGINT) AS train_pos, CAST(sum(n - valid) FILTER (NOT clicked) AS BIGINT) AS train_neg,
+       CAST(sum(valid) FILTER (clicked) AS BIGINT) AS valid_pos, CAST(sum(valid) FILTER (NOT clicked) AS BIGINT) AS valid_neg
 FROM labels
 """
 
