@@ -20,13 +20,13 @@ LABEL_MARKER = "__label__"
 
 
 def validated_documents(spark: SparkSession, root: str, task: str = "timeliness",
-                        extra: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+                        extra: list[str] | None = None, table: str = "news_docs") -> tuple[DataFrame, DataFrame]:
     """``(valid, quarantine)``. ``valid`` has doc_id, text, label, lang, source and the
     ``extra`` stored columns; ``quarantine`` has doc_id and a reason."""
     if task not in LABEL_TASKS:
         raise ValueError(f"task must be one of {LABEL_TASKS}")
     extra = [c for c in dict.fromkeys(extra or []) if c not in ("doc_id", "text", "lang", "source", "published_at")]
-    docs = latest_documents(spark, root, list(dict.fromkeys(["lang", "source", "published_at", task, *extra])))
+    docs = latest_documents(spark, root, list(dict.fromkeys(["lang", "source", "published_at", task, *extra])), table)
     docs = docs.withColumn("text", F.trim(F.col("text")))
     reason = (F.when(F.length("text") == 0, F.lit("empty_text"))
               .when(F.col(task).isNull(), F.lit("missing_label")))
@@ -127,9 +127,10 @@ def downsample_news(spark: SparkSession, root: str, cap: int = 1000) -> DataFram
     return kept.select("doc_id", "label", "text")
 
 
-def split_documents(spark: SparkSession, root: str, test_share: float = 0.2, seed: int = 7) -> DataFrame:
+def split_documents(spark: SparkSession, root: str, test_share: float = 0.2, seed: int = 7,
+                    table: str = "news_docs") -> DataFrame:
     """Validated timeliness documents with a ``side`` column (train or test)."""
-    docs, _ = validated_documents(spark, root, "timeliness")
+    docs, _ = validated_documents(spark, root, "timeliness", table=table)
     return stratified_sides(docs, "label", "doc_id", test_share, seed, held="test", rest="train")
 
 

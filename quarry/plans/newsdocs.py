@@ -12,14 +12,14 @@ from quarry.sources.tables import read_table
 LABEL_TASKS = ("timeliness", "emotion", "taste", "region")
 
 
-def latest_documents(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+def latest_documents(spark: SparkSession, root: str, columns: list[str] | None = None, table: str = "news_docs") -> DataFrame:
     """One row per doc_id with ``text`` = title and body joined by a space, plus ``columns``
-    (default: all stored columns).
+    (default: all stored columns), from a ``table`` of articles.
 
     Where a doc_id repeats, the row with the latest ``published_at``, then the longest
     text, then the larger text wins. Only the requested columns are read and shuffled.
     """
-    news = read_table(spark, root, "news_docs")
+    news = read_table(spark, root, table)
     cols = [c for c in (columns or news.columns) if c not in ("doc_id", "text")]
     if "published_at" not in cols:
         cols.append("published_at")

@@ -20,6 +20,10 @@ SCHEMAS: dict[str, str] = {
         "doc_id BIGINT, source STRING, lang STRING, published_at TIMESTAMP, title STRING, "
         "body STRING, timeliness INT, emotion INT, taste INT, region INT"
     ),
+    "news_reports": (
+        "doc_id BIGINT, source STRING, lang STRING, published_at TIMESTAMP, title STRING, "
+        "body STRING, timeliness INT, emotion INT, taste INT, region INT"
+    ),
     "ad_log": (
         f"log_id BIGINT, ts TIMESTAMP, user_id BIGINT, {_CTR_NUMERIC}, {_CTR_CATEGORICAL}, "
         "served_ctr DOUBLE, label INT"
@@ -51,6 +55,9 @@ SCHEMAS: dict[str, str] = {
     ),
     "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
     "pages": "page_id BIGINT, url STRING, html STRING",
+    "article_pages": "page_id BIGINT, url STRING, html STRING",
+    "labelled_images": "image_id BIGINT, path STRING, vec ARRAY<FLOAT>",
+    "rule_exports": "line_id BIGINT, file_name STRING, line_no INT, line STRING",
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
