@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_hash
 from quarry.operators.encoding import build_feature_dictionary, encode_features, sparse_line
-from quarry.operators.metrics import (auc_by_group, classification_report, clipped_logloss,
+from quarry.operators.metrics import (auc_of_counts, classification_report, clipped_logloss,
                                       confusion_matrix, normalized_gini)
 from quarry.operators.ranking import global_rank, rank_within
 from quarry.operators.sampling import stratified_sides
 from quarry.operators.stats import exact_quantiles, unpivot, value_counts
+from quarry.session import checkpoint_dir
 from quarry.sources.tables import read_table
 
 NUMERIC = [f"i{i}" for i in range(1, 14)]
@@ -32,8 +33,11 @@ def ad_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filled_ad_log(spark: SparkSession, root: str) -> DataFrame:
+    return fill_missing(ad_log(spark, root))
+
+
+def fill_missing(df: DataFrame) -> DataFrame:
     """Null numerics become 0.0 and null categoricals 'N/A' (empty strings stay)."""
-    df = ad_log(spark, root)
     return df.select(
         "log_id", "ts", "user_id", "label", "served_ctr",
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in NUMERIC],
@@ -42,19 +46,18 @@ def filled_ad_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ctr_feature_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    return build_feature_dictionary(filled_ad_log(spark, root), NUMERIC, CATEGORICAL, ["ts", "log_id"])
+    """Built from the log as stored: repeated rows don't change where a value appears first."""
+    return build_feature_dictionary(fill_missing(read_table(spark, root, "ad_log")), NUMERIC, CATEGORICAL, ["ts", "log_id"])
 
 
 def ctr_encode_examples(spark: SparkSession, root: str) -> DataFrame:
-    filled = filled_ad_log(spark, root)
-    dictionary = build_feature_dictionary(filled, NUMERIC, CATEGORICAL, ["ts", "log_id"])
-    return encode_features(filled, dictionary, NUMERIC, CATEGORICAL, ["log_id", "label"])
+    return encode_features(filled_ad_log(spark, root), ctr_feature_dictionary(spark, root), NUMERIC, CATEGORICAL, ["log_id", "label"])
 
 
 def ctr_training_set(spark: SparkSession, root: str, valid_share: float = 0.2, seed: int = 42) -> DataFrame:
-    encoded = ctr_encode_examples(spark, root)
-    sided = stratified_sides(encoded, "label", "log_id", valid_share, seed)
-    return sided.select("log_id", "label", "side", "feat_idx", "feat_val")
+    sides = stratified_sides(ad_log(spark, root).select("log_id", "label"), "label", "log_id", valid_share, seed)
+    return ctr_encode_examples(spark, root).join(sides.select("log_id", "side"), "log_id").select(
+        "log_id", "label", "side", "feat_idx", "feat_val")
 
 
 def training_manifest(filled: DataFrame, valid_share: float = 0.2) -> DataFrame:
@@ -83,12 +86,11 @@ def run_training_set(spark: SparkSession, input_root: str, output_root: str, val
                      seed: int = 42) -> None:
     """Batch entry point: dictionary, train/valid example sets partitioned by side, manifest."""
     filled = filled_ad_log(spark, input_root)
-    dictionary = build_feature_dictionary(filled, NUMERIC, CATEGORICAL, ["ts", "log_id"])
-    dictionary.write.mode("overwrite").parquet(f"{output_root}/feature_dictionary")
+    ctr_feature_dictionary(spark, input_root).write.mode("overwrite").parquet(f"{output_root}/feature_dictionary")
     dictionary = spark.read.parquet(f"{output_root}/feature_dictionary")
     encoded = encode_features(filled, dictionary, NUMERIC, CATEGORICAL, ["log_id", "label"])
-    sided = stratified_sides(encoded, "label", "log_id", valid_share, seed)
-    sided.write.mode("overwrite").partitionBy("side").parquet(f"{output_root}/examples")
+    sides = stratified_sides(filled.select("log_id", "label"), "label", "log_id", valid_share, seed)
+    encoded.join(sides.select("log_id", "side"), "log_id").write.mode("overwrite").partitionBy("side").parquet(f"{output_root}/examples")
     training_manifest(filled, valid_share).write.mode("overwrite").json(f"{output_root}/manifest")
 
 
@@ -112,18 +114,19 @@ def _scored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ctr_auc_logloss(spark: SparkSession, root: str) -> DataFrame:
-    scored = _scored(spark, root).withColumn("day", F.to_date("ts"))
-    per_day = auc_by_group(scored, ["day"], "served_ctr", "label")
-    overall = auc_by_group(scored, [], "served_ctr", "label").select(F.lit(None).cast("date").alias("day"), "*")
-    ll = clipped_logloss(F.col("served_ctr"), F.col("label"))
-    ll_day = scored.groupBy("day").agg(F.avg(ll).alias("logloss"))
-    ll_all = scored.agg(F.avg(ll).alias("logloss")).select(F.lit(None).cast("date").alias("day"), "logloss")
-    return _auc_join(per_day.unionByName(overall), ll_day.unionByName(ll_all))
-
-
-def _auc_join(auc: DataFrame, ll: DataFrame) -> DataFrame:
-    ll = ll.withColumnRenamed("day", "_lday")
-    return auc.join(ll, auc["day"].eqNullSafe(ll["_lday"]), "left").select("day", "n", "positives", "auc", "logloss")
+    """The log is read once, into clicks and rows per day and score; days and the whole period
+    are both worked out from these counts."""
+    checkpoint_dir(spark)
+    counts = _scored(spark, root).groupBy(F.to_date("ts").alias("day"), "served_ctr").agg(
+        F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg")).checkpoint()
+    periods = counts.withColumn("whole", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
+        "day", F.when(~F.col("whole"), F.col("day")))
+    score = F.col("served_ctr")
+    losses = F.coalesce("pos", F.lit(0)) * clipped_logloss(score, F.lit(1)) + F.coalesce("neg", F.lit(0)) * clipped_logloss(score, F.lit(0))
+    loss = periods.groupBy("whole", "day").agg((F.sum(losses) / F.sum(F.col("pos") + F.col("neg"))).alias("logloss"))
+    auc = auc_of_counts(periods, ["whole", "day"], "served_ctr", "pos", "neg")
+    return auc.join(loss, F.equal_null(auc["day"], loss["day"]) & (auc["whole"] == loss["whole"])).select(
+        auc["day"], "n", "positives", "auc", "logloss")
 
 
 def ctr_normalized_gini(spark: SparkSession, root: str) -> DataFrame:
