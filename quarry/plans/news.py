@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import joined_text, screening_normalize, scrub_for_training, strip_padding
 from quarry.operators.ranking import global_rank
 from quarry.operators.sampling import keep_last_per_class, repeat_to_cap, stratified_sides
-from quarry.plans.newsdocs import LABEL_TASKS, latest_documents
+from quarry.plans.newsdocs import LABEL_TASKS, latest_documents, latest_labels
 
 LABEL_MARKER = "__label__"
 
@@ -56,7 +56,7 @@ def news_label_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Count and share of every value of the four labels in one scan: each document emits
     one (label, value) row per label, partial counts are combined before the shuffle, and
     shares are computed over the tiny aggregate."""
-    docs = latest_documents(spark, root, ["published_at", *LABEL_TASKS]).drop("text")
+    docs = latest_labels(spark, root)
     long = docs.select(F.explode(F.array(*[
         F.struct(F.lit(t).alias("label_name"), F.col(t).cast("int").alias("value")) for t in LABEL_TASKS
     ])).alias("p")).select("p.*")

@@ -53,6 +53,13 @@ def rule_daily_series(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_rule_daily_series(spark: SparkSession, input_root: str, output_root: str) -> None:
+    """Batch entry point: the series, and the rows whose label has no valid date."""
+    rule_daily_series(spark, input_root).write.mode("overwrite").parquet(f"{output_root}/rule_daily_series")
+    split_rule_label(rule_daily(spark, input_root))[1].drop("rule_name", "day").write.mode("overwrite").parquet(
+        f"{output_root}/rule_daily_quarantine")
+
+
 def rule_box_summary(spark: SparkSession, root: str, k: float = 1.5) -> DataFrame:
     daily = daily_hits(spark, root).withColumn("x", F.col("hits").cast("double"))
     q = exact_quantiles(daily, ["rule_name"], "x", [0.25, 0.5, 0.75])

@@ -78,14 +78,10 @@ def screen_news_substrings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def watch_hits_by_source(spark: SparkSession, root: str) -> DataFrame:
-    docs = latest_documents(spark, root, ["source", "published_at"])
-    clean = docs.select("doc_id", "source", screening_normalize(F.col("text")).alias("clean_text"))
-    hits = scan_watchlist(clean, live_terms(spark, root))
-    return (
-        hits.join(docs.select("doc_id", "source"), "doc_id")
-        .groupBy("source", "reason", "term")
-        .agg(F.sum("cnt").cast("long").alias("hits"), F.count(F.lit(1)).cast("long").alias("docs"))
-    )
+    docs = latest_documents(spark, root, ["source", "published_at"]).select(
+        F.struct("doc_id", "source").alias("doc"), screening_normalize(F.col("text")).alias("clean_text"))
+    return scan_watchlist(docs, live_terms(spark, root), id_col="doc").groupBy(
+        F.col("doc_id.source").alias("source"), "reason", "term").agg(F.sum("cnt").alias("hits"), F.count(F.lit(1)).alias("docs"))
 
 
 def screen_news_by_reason_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import screening_normalize
 from quarry.operators.screening import scan_substrings, scan_watchlist
 from quarry.operators.stats import exact_quantiles
+from quarry.plans import devices, rules
 from quarry.plans.images import average_hash, grey_grid
 from quarry.plans.news import char_windows
 from quarry.plans.pages import html_to_words
@@ -54,3 +55,17 @@ def test_rules_without_hits_and_channels_without_dates(spark, scratch):
 def test_empty_texts_add_no_character(spark):
     docs = spark.createDataFrame([(1, ""), (2, "abab")], "doc_id long, t string")
     assert [tuple(r) for r in char_windows(docs, "t", 3).collect()] == [(2, 0, [0, 1, 0], [1, 0, 1])]
+
+
+def test_side_tables_of_rules_and_devices(spark, odd_root, scratch):
+    rules.run_rule_daily_series(spark, odd_root, scratch)
+    undated = spark.read.parquet(os.path.join(scratch, "rule_daily_quarantine"))
+    dated = rules.split_rule_label(rules.rule_daily(spark, odd_root))[0]
+    assert undated.count() + dated.count() == rules.rule_daily(spark, odd_root).count()
+
+    devices.run_device_label_encode(spark, odd_root, scratch)
+    codes = {(r["field"], r["value"]): r["code"] for r in devices.device_label_encode(spark, odd_root).collect()}
+    encoded = {r["reg_id"]: r for r in spark.read.parquet(os.path.join(scratch, "encoded_devices")).collect()}
+    for row in devices.clean_device_log(spark, odd_root).collect():
+        for name in devices.LABEL_FIELDS:
+            assert encoded[row["reg_id"]][name] == codes.get((name, row[name]))
