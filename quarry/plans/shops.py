@@ -131,23 +131,23 @@ def _model_features(df: DataFrame) -> DataFrame:
 
 
 def shop_impute_by_model(spark: SparkSession, root: str, trees: int = 30, seed: int = 7) -> DataFrame:
-    """Missing coordinates from a random forest per coordinate, fitted on visits with
-    both coordinates; predictions are kept inside their mall's known coordinate range
-    (a tiny per-mall aggregate), known values are unchanged."""
+    """Missing coordinates from a random forest per coordinate, fitted on visits with both. The
+    forests learn a visit's place within the known extent of its mall, from 0 to 1, so malls of
+    every size are learned together. A mall without known places takes the extent of all."""
     feats = shop_visit_features(spark, root).join(visits(spark, root).select("visit_id", "mall_id"), "visit_id")
     data = _model_features(feats)
-    complete = data.filter(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
-    ranges = broadcast_if_small(complete.groupBy("mall_id").agg(
-        *[F.min(c).alias(f"_lo_{c}") for c in ("longitude", "latitude")],
-        *[F.max(c).alias(f"_hi_{c}") for c in ("longitude", "latitude")]))
-    out = data.filter(F.col("longitude").isNull() | F.col("latitude").isNull())
+    known = F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
+    extent = [f(c).alias(f"{f.__name__}_{c}") for c in ("longitude", "latitude") for f in (F.min, F.max)]
+    everywhere = data.filter(known).agg(*extent).first()
+    malls = data.filter(known).groupBy("mall_id").agg(*extent)
+    data = data.join(malls, "mall_id", "left").fillna({k: v for k, v in everywhere.asDict().items() if v is not None})
+    complete, out = data.filter(known), data.filter(~known)
+    filled = []
     for c in ("longitude", "latitude"):
-        model = RandomForestRegressor(featuresCol="features", labelCol=c, predictionCol=f"_p_{c}",
-                                      numTrees=trees, seed=seed).fit(complete)
+        low, size = F.col(f"min_{c}"), F.col(f"max_{c}") - F.col(f"min_{c}")
+        placed = complete.withColumn("place", F.when(size > 0, (F.col(c) - low) / size).otherwise(0.5))
+        model = RandomForestRegressor(labelCol="place", predictionCol=f"place_{c}", numTrees=trees, seed=seed).fit(placed)
         out = model.transform(out)
-    out = out.join(ranges, "mall_id", "left")
-    filled = [F.coalesce(F.col(c), F.least(F.greatest(F.col(f"_p_{c}"), F.col(f"_lo_{c}")), F.col(f"_hi_{c}")),
-                         F.col(f"_p_{c}")).alias(c) for c in ("longitude", "latitude")]
-    imputed = out.select("visit_id", *filled, F.lit(True).alias("imputed"))
-    known = complete.select("visit_id", "longitude", "latitude", F.lit(False).alias("imputed"))
-    return known.unionByName(imputed)
+        filled.append(F.coalesce(F.col(c), low + size * F.col(f"place_{c}")).alias(c))
+    return complete.select("visit_id", "longitude", "latitude", F.lit(False).alias("imputed")).unionByName(
+        out.select("visit_id", *filled, F.lit(True).alias("imputed")))
