@@ -114,7 +114,8 @@ def window_anchors(words: np.ndarray, bounds: np.ndarray, window: int, rounds: i
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """Texts of about a million words at a time: rows, word hashes and text offsets."""
+    """Texts of about a million words at a time: rows, word hashes and text offsets. Texts
+    without words hold no passage; a chunk of nothing else is left out."""
     for batch in batches:
         rows, hashes, size = [], [], 0
         for i, text in enumerate(text_bytes(batch.column("_text"))):
@@ -122,8 +123,9 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             hashes.append(word_hashes(text.split()))
             size += len(hashes[-1])
             if size >= _CHUNK_WORDS or i == batch.num_rows - 1:
-                bounds = np.concatenate(([0], np.cumsum([len(h) for h in hashes])))
-                yield batch.take(pa.array(rows)), np.concatenate(hashes), bounds
+                if size:
+                    bounds = np.concatenate(([0], np.cumsum([len(h) for h in hashes])))
+                    yield batch.take(pa.array(rows)), np.concatenate(hashes), bounds
                 rows, hashes, size = [], [], 0
 
 

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import substring_dedup as sd
@@ -60,6 +61,22 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     assert sd.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_partition_of_null_and_blank_texts(spark):
+    blank = spark.createDataFrame([(1, None), (2, ""), (3, " \n\t")], "doc_id long, text string").coalesce(1)
+    long = " ".join(f"w{i}" for i in range(12))
+    worded = spark.createDataFrame([(4, long), (5, long + " tail")], "doc_id long, text string").coalesce(1)
+    empty = [(1, None, 0, 0), (2, "", 0, 0), (3, " \n\t", 0, 0)]
+    assert sorted(map(tuple, sd.remove_repeats(blank, 10).collect())) == empty
+    assert sorted(map(tuple, sd.remove_repeats(blank.union(worded), 10).collect())) == empty + [(4, "", 12, 12), (5, "tail", 13, 12)]
+
+
+def test_blank_texts_after_a_full_chunk(monkeypatch):
+    monkeypatch.setattr(sd, "_CHUNK_WORDS", 3)
+    batch = pa.RecordBatch.from_pydict({"_text": ["", "a b c", None, " ", "d", "e f", None]})
+    assert [(c.num_rows, len(words), list(bounds)) for c, words, bounds in sd._chunks([batch])] == [
+        (2, 3, [0, 0, 3]), (4, 3, [0, 0, 0, 1, 3])]
+
+
 def test_equal_windows_pick_equal_anchors():
     rng = np.random.default_rng(2)
     words = rng.integers(1, 40, 4000).astype(np.uint64)
