@@ -1,9 +1,9 @@
 """Predicting the shop of a visit from the Wi-Fi access points in reach.
 
 One model of boosted trees serves all malls, however many shops they have: it judges pairs of a
-visit and a shop of the same mall by how well the visit fits the shop's earlier visits. Shops
-come up as candidates when an earlier visit saw one of the same access points; the mall's most
-visited shops always do. A training visit is left out of the figures it is compared with.
+visit and a shop of the same mall by how well the visit fits the shop's earlier visits. Every
+shop of the mall is a candidate, whether or not an earlier visit to it saw one of the same access
+points. A training visit is left out of the figures it is compared with.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import os
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.shops import visits
@@ -49,15 +49,12 @@ def candidate_shops(sided: DataFrame) -> DataFrame:
     times = F.col("times") - own
     usual = (F.col("strengths") - own * F.coalesce("strength", F.lit(0))) / times
     common = seen.join(points, ["mall_id", "bssid"]).where(times > 0).select(
-        "visit_id", "candidate", F.lit(1).alias("hit"), times.alias("times"), F.abs(F.col("strength") - usual).alias("gap"))
-    busiest = Window.partitionBy("mall_id").orderBy(F.col("n").desc(), "candidate")
-    usual_shops = shops.withColumn("place", F.row_number().over(busiest)).where("place <= 3").select("mall_id", "candidate")
-    always = sided.select("visit_id", "mall_id").join(usual_shops, "mall_id").select(
-        "visit_id", "candidate", F.lit(0).alias("hit"), F.lit(0).alias("times"), F.lit(None).cast("double").alias("gap"))
-    pairs = common.unionByName(always).groupBy("visit_id", "candidate").agg(
-        F.sum("hit").alias("shared"), F.sum("times").alias("times"), F.sum(F.log1p("times")).alias("evidence"), F.avg("gap").alias("gap"))
-
-    joined = pairs.join(sided.drop("wifi"), "visit_id").join(shops, ["mall_id", "candidate"])
+        "visit_id", "candidate", times.alias("times"), F.abs(F.col("strength") - usual).alias("gap"))
+    matches = common.groupBy("visit_id", "candidate").agg(
+        F.count(F.lit(1)).alias("shared"), F.sum("times").alias("times"), F.sum(F.log1p("times")).alias("evidence"), F.avg("gap").alias("gap"))
+
+    joined = sided.drop("wifi").join(shops, "mall_id").join(matches, ["visit_id", "candidate"], "left").fillna(
+        0, ["shared", "times", "evidence"])
     n = F.col("n") - own
 
     def offset(c):

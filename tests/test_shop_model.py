@@ -34,3 +34,24 @@ def test_beats_the_most_visited_shop(spark, scale):
     right = sum(r["pred"] == r["shop_id"] for r in rows if r["shop_id"] is not None)
     print("right", right, "most visited", usual, "of", len(rows))
     assert right > usual
+
+
+def test_visit_without_access_points_can_get_any_shop(spark):
+    # Made-up mall of six shops in a row; the last two are the least visited.
+    rows = []
+    for shop in range(6):
+        for i in range(14 - shop):
+            wifi = [(f"ap{shop}", -50)] if i % 2 else []
+            rows.append((f"t{shop}-{i}", "m", f"s{shop}", 120.0 + shop + i / 100, 30.0, wifi, i % 7, 600, "train"))
+    rows.append(("none", "m", None, 125.05, 30.0, [], 2, 600, "test"))
+    rows.append(("new", "m", None, 124.05, 30.0, [("unseen", -60)], 2, 600, "test"))
+    rows.append(("elsewhere", "m", None, 125.05, 30.0, [("ap0", -95)], 2, 600, "test"))
+    sided = spark.createDataFrame(rows, "visit_id string, mall_id string, shop_id string, longitude double, latitude double, "
+                                        "wifi array<struct<bssid string, strength int>>, weekday int, minute_of_day int, side string")
+    pairs = shopmodel.candidate_shops(sided).cache()
+    compared = defaultdict(set)
+    for r in pairs.where("side = 'test'").collect():
+        compared[r["visit_id"]].add(r["candidate"])
+    assert compared == {v: {f"s{i}" for i in range(6)} for v in ("none", "new", "elsewhere")}
+    pred = {r["visit_id"]: r["pred"] for r in shopmodel.predict_shops(shopmodel.fit_shop_model(pairs), sided, pairs).collect()}
+    assert (pred["none"], pred["new"]) == ("s5", "s4")
