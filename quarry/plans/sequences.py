@@ -154,20 +154,27 @@ def _expected_counts(seqs: DataFrame, start: np.ndarray, trans: np.ndarray, emit
     return es, et, sum(p["ll"] for p in parts)
 
 
-def fit_sequence_model(seqs: DataFrame, emit: np.ndarray, rounds: int = 30, step: float = 0.5):
+def observed_counts(events: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How many jobs start in each state, and how often each state follows each other one."""
+    k = len(STATES)
+    start, trans = np.zeros(k), np.zeros((k, k))
+    before = F.lag("state").over(Window.partitionBy("app_id").orderBy("pos"))
+    for r in events.select(before.alias("before"), "state").groupBy("before", "state").agg(F.count(F.lit(1)).alias("n")).collect():
+        if r["before"] is None:
+            start[r["state"]] = r["n"]
+        else:
+            trans[r["before"], r["state"]] = r["n"]
+    return start, trans
+
+
+def fit_sequence_model(seqs: DataFrame, observed: tuple[np.ndarray, np.ndarray], emit: np.ndarray,
+                       rounds: int = 30, step: float = 0.5):
     """Start and transition scores by gradient ascent on the log-likelihood (observed minus
     expected counts, divided by the number of sequences); emissions stay fixed. Returns
     (start, trans, log-likelihood per round)."""
     k = emit.shape[0]
-    obs_start = np.zeros(k)
-    obs_trans = np.zeros((k, k))
-    n_seq = 0
-    for r in seqs.select(F.element_at("states", 1).alias("s0"), "states").collect():
-        obs_start[r["s0"]] += 1
-        st = r["states"]
-        for a, b in zip(st[:-1], st[1:]):
-            obs_trans[a, b] += 1
-        n_seq += 1
+    obs_start, obs_trans = observed
+    n_seq = obs_start.sum()
     start, trans = np.zeros(k), np.zeros((k, k))
     history = []
     for _ in range(rounds):
@@ -183,7 +190,7 @@ def _model(spark: SparkSession, root: str, rounds: int):
     events = ordered_events(spark, root).checkpoint(eager=True)
     seqs = sequences(events).checkpoint(eager=True)
     emit = emission_scores(events)
-    start, trans, history = fit_sequence_model(seqs, emit, rounds)
+    start, trans, history = fit_sequence_model(seqs, observed_counts(events), emit, rounds)
     return seqs, emit, start, trans, history
 
 

@@ -52,6 +52,31 @@ def test_training_raises_likelihood(spark):
     assert labelled.count() == sequences.ordered_events(spark, root).count()
 
 
+def test_fitting_collects_counts_instead_of_sequences(spark, root, monkeypatch):
+    events = sequences.ordered_events(spark, root).cache()
+    jobs = [r["states"] for r in sequences.sequences(events).collect()]
+    start, trans = np.zeros(7), np.zeros((7, 7))
+    for states in jobs:
+        start[states[0]] += 1
+        for a, b in zip(states[:-1], states[1:]):
+            trans[a, b] += 1
+
+    collected = []
+    frame = type(events)
+    collect = frame.collect
+
+    def counted(df):
+        rows = collect(df)
+        collected.append((df.columns, len(rows)))
+        return rows
+
+    monkeypatch.setattr(frame, "collect", counted)
+    sequences._model(spark, root, rounds=1)
+    assert collected and all("states" not in columns and n < len(jobs) for columns, n in collected), collected
+    got_start, got_trans = sequences.observed_counts(events)
+    assert (got_start == start).all() and (got_trans == trans).all()
+
+
 def test_action_values_hand_case():
     # Made-up log: A -> B (reward 0) then B -> FINISHED (terminal, reward 1), twice;
     # A -> FAILED (terminal, reward -1) once.
