@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.words import with_row_key
+from quarry.llm.words import copy_number, packed_rows, with_row_key
 from quarry.session import checkpoint_dir
 from quarry.sources.tables import read_table
 
@@ -101,11 +101,11 @@ def assign_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
 def write_shards(docs: DataFrame, path: str, shards: int = 40) -> None:
     """Write ``docs`` as Parquet under ``path``, a folder ``shard=N`` for each shard, its rows
     in the order of the curve. ``path`` must not exist yet."""
-    copy = F.row_number().over(Window.partitionBy("_id", "_tag").orderBy(F.lit(1)))
-    places = assign_shards(docs, shards).select("_id", "_tag", F.col("shard").alias("_shard"), F.col("slot").alias("_slot")).withColumn("_copy", copy)
-    (with_row_key(docs).withColumn("_copy", copy).join(places, ["_id", "_tag", "_copy"])
-     .repartition("_shard").sortWithinPartitions("_shard", "_slot")
-     .select(*[F.col(f"`{c}`") for c in docs.columns if c != "shard"], F.col("_shard").alias("shard"))
+    copy = F.row_number().over(Window.partitionBy("_id", "_tag").orderBy("_place"))
+    places = assign_shards(docs, shards).select("_id", "_tag", F.struct("shard", "slot").alias("_place")).withColumn("_copy", copy)
+    (packed_rows(docs).withColumn("_copy", copy_number()).join(places, ["_id", "_tag", "_copy"])
+     .repartition("_place.shard").sortWithinPartitions("_place")
+     .select(*[F.col(f"_all.`{c}`").alias(c) for c in docs.columns if c != "shard"], "_place.shard")
      .write.partitionBy("shard").parquet(path))
 
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.words import with_row_key, word_count
+from quarry.llm.words import copy_number, packed_rows, with_row_key, word_count
 from quarry.session import checkpoint_dir
 from quarry.sources.tables import read_table
 
@@ -93,7 +93,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     """
     checkpoint_dir(docs.sparkSession)
     rows = with_row_key(docs.select("doc_id", "text", "source")).select(
-        "doc_id", "_id", "_tag", "source", word_count(F.col("text")).alias("size")).checkpoint()
+        F.col("doc_id").isNull().alias("_none"), "_id", "_tag", "source", word_count(F.col("text")).alias("size")).checkpoint()
     goals = source_targets(rows, weights, most).withColumnRenamed("source", "_source")
     ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     aimed = (rows.join(goals, F.equal_null("source", "_source")).drop("_source")
@@ -113,15 +113,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     loose = F.col("part").between(_EDGE, 1 - _EDGE)
     landed = flown.where(loose).groupBy("source").applyInPandas(solve(True), aimed.schema)
     return flown.where(~loose).union(landed).select(
-        "doc_id", "_id", "_tag", "source", "size", "source_size", "target", (F.col("whole") + F.col("part").cast("int")).alias("copies"))
+        F.when(~F.col("_none"), F.col("_id")).alias("doc_id"), "_id", "_tag", "source", "size", "source_size", "target", (F.col("whole") + F.col("part").cast("int")).alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """``docs`` as the mix takes them: each row as many times as it is taken, or not at all."""
-    copy = F.row_number().over(Window.partitionBy("_id", "_tag").orderBy(F.lit(1)))
+    copy = F.row_number().over(Window.partitionBy("_id", "_tag").orderBy("copies"))
     taken = mix_sources(docs, weights, most).select("_id", "_tag", "copies").withColumn("_copy", copy).where("copies > 0")
-    return (with_row_key(docs).withColumn("_copy", copy).join(taken.withColumnRenamed("copies", "_times"), ["_id", "_tag", "_copy"])
-            .withColumn("_time", F.explode(F.expr("sequence(1, _times)"))).select(*[f"`{c}`" for c in docs.columns]))
+    return (packed_rows(docs).withColumn("_copy", copy_number()).join(taken, ["_id", "_tag", "_copy"])
+            .withColumn("_time", F.explode(F.expr("sequence(1, copies)"))).select("_all.*"))
 
 
 def words_taken(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.words import LOWER, map_batches, mix, shingle_set, signed, text_bytes, with_row_key
+from quarry.llm.words import LOWER, copy_number, map_batches, mix, packed_rows, shingle_set, signed, text_bytes, with_row_key
 from quarry.operators.components import connected_components
 from quarry.session import checkpoint_dir
 from quarry.sources.tables import read_table
@@ -175,9 +175,7 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     sketches, nodes = _grouped(docs, size, percent)
     kept = nodes.select("first._id", "first._tag").distinct().withColumn("_words", F.lit(True)).union(
         sketches.where("node is null").select("_id", "_tag").distinct().withColumn("_words", F.lit(False)))
-    copy = F.row_number().over(Window.partitionBy("_id", "_tag").orderBy("_words"))
-    return with_row_key(docs).join(kept, ["_id", "_tag"]).withColumn("_copy", copy).where(
-        "_copy = 1 or not _words").select(*[f"`{c}`" for c in docs.columns])
+    return packed_rows(docs).join(kept, ["_id", "_tag"]).withColumn("_copy", copy_number()).where("_copy = 1 or not _words").select("_all.*")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -77,15 +77,18 @@ def pack_sequences(docs: DataFrame, tokenizer: str | None = None, room: int = 20
     groups = -(-pieces.count() // GROUP_PIECES) or 1
 
     def pack(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["doc_id", "start", "ids_crc32"], kind="stable")
+        pdf = pdf.sort_values(["unnamed", "doc_id", "start", "ids_crc32"], kind="stable")
         bins, pdf["offset"] = first_fit_decreasing(pdf["length"].to_numpy(), room)
         pdf["sequence_id"] = pdf["group"] * (1 << 20) + bins
         return pdf[out]
 
-    out = [*pieces.columns, "sequence_id", "offset"]
+    out = ["unnamed", *pieces.columns, "sequence_id", "offset"]
     # The pieces are stored, so their row numbers are fixed and deal out equal rows as well.
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()), F.lit(groups)))
-    return dealt.groupBy("group").applyInPandas(pack, ", ".join(f"{c} long" for c in out))
+    # pandas would turn ids next to a null into fractions and round large ones.
+    named = dealt.withColumn("unnamed", F.col("doc_id").isNull().cast("long")).withColumn("doc_id", F.coalesce("doc_id", F.lit(0)))
+    packed = named.groupBy("group").applyInPandas(pack, ", ".join(f"{c} long" for c in out))
+    return packed.withColumn("doc_id", F.when(F.col("unnamed") == 0, F.col("doc_id"))).drop("unnamed")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

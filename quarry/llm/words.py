@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -61,6 +61,18 @@ def with_row_key(df: DataFrame, text: str = "text", doc_id: str = "doc_id") -> D
     })
 
 
+def packed_rows(df: DataFrame) -> DataFrame:
+    """Each row of ``df`` whole in the column ``_all``, so that no name can clash, with its row key."""
+    packed = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_all"))
+    return with_row_key(packed.select("_all", F.col("_all.text").alias("_text"), F.col("_all.doc_id").alias("_doc")),
+                        "_text", "_doc").select("_all", "_id", "_tag")
+
+
+def copy_number() -> Column:
+    """Numbers the packed rows of one key from 1, by their content."""
+    return F.row_number().over(Window.partitionBy("_id", "_tag").orderBy(F.xxhash64("_all")))
+
+
 def map_batches(df: DataFrame, one: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``one``, which turns an Arrow batch into columns, to every batch of ``df``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,6 +44,14 @@ def test_targets_are_met(spark, monkeypatch):
     assert Counter(r.doc_id for r in out.collect()) == +Counter({k: sum(r.copies for r in got if r.doc_id == k) for k in {r.doc_id for r in got}})
 
 
+def test_ids_and_columns_come_back_whole(spark):
+    """Ids above 2^53 next to a null id, and columns named like inner ones."""
+    rows = [(2**62 + i, "w " * 9, "a", i, -i) for i in range(50)] + [(None, "w " * 9, "a", 1, 1)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, _id long, _tag long")
+    assert {r.doc_id for r in mixing.mix_sources(df).collect()} == {r[0] for r in rows}
+    assert sorted(map(tuple, mixing.mixed_documents(df).collect()), key=repr) == sorted(rows, key=repr)
+
+
 def test_flight_keeps_both_totals():
     rng = random.Random(2)
     sizes = [float(rng.randint(1, 900)) for _ in range(500)]

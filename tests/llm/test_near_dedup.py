@@ -59,6 +59,11 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted((r.doc_id for r in got.collect()), key=repr) == sorted(want, key=repr)
 
 
+def test_columns_come_back_whole(spark):
+    df = spark.createDataFrame([(2**60, "a b c", 7, 8, 9), (None, "d e f", 1, 2, 3)], "doc_id long, text string, _id long, _tag long, _copy int")
+    assert sorted(map(tuple, nd.drop_near_duplicates(df).collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert nd.near_duplicates(df).count() == 0 and nd.drop_near_duplicates(df).count() == 0

@@ -73,6 +73,12 @@ def test_packing_round_trip(spark, monkeypatch):
     assert packing.pack_sequences(df.limit(0)).count() == 0
 
 
+def test_large_ids_survive_next_to_a_null_one(spark):
+    ids = [2**62 + i for i in range(30)] + [None]
+    df = spark.createDataFrame([(i, "some words") for i in ids], "doc_id long, text string")
+    assert {r.doc_id for r in packing.pack_sequences(df).collect()} == set(ids)
+
+
 def test_first_fit_matches_a_plain_search():
     lengths = np.random.default_rng(1).integers(1, 50, 300)
     free, want = [], np.zeros(300, int)
