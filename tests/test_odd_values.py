@@ -8,6 +8,7 @@ from quarry.functions.text import screening_normalize
 from quarry.operators.screening import scan_substrings, scan_watchlist
 from quarry.operators.stats import exact_quantiles
 from quarry.plans import devices, rules
+from quarry.plans.devices import epoch_ms_to_ts
 from quarry.plans.images import average_hash, grey_grid
 from quarry.plans.news import char_windows
 from quarry.plans.pages import html_to_words
@@ -69,3 +70,8 @@ def test_side_tables_of_rules_and_devices(spark, odd_root, scratch):
     for row in devices.clean_device_log(spark, odd_root).collect():
         for name in devices.LABEL_FIELDS:
             assert encoded[row["reg_id"]][name] == codes.get((name, row[name]))
+
+
+def test_times_out_of_range_are_null(spark):
+    rows = spark.createDataFrame([("1767571200000",), ("9223372036854775",), ("9223372036854776",), ("-99999999999999999",), ("1" * 18,), ("12x",)], "t string")
+    assert [r.ok for r in rows.select(epoch_ms_to_ts(F.col("t")).isNotNull().alias("ok")).collect()] == [True, True, False, False, False, False]
