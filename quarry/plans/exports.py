@@ -23,7 +23,7 @@ QUOTED_FIELD = rf'(?:{QUOTED}|(?!")[^,]*+)'
 
 def quoted_fields(line: Column) -> Column:
     """Fields of a comma-separated line; null when a quote isn't closed or text follows one."""
-    found = F.regexp_extract_all(line, F.lit(rf"(?s)(?:\A|,)({QUOTED_FIELD})"), 1)
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf"(?s),({QUOTED_FIELD})"), 1)
     inner = F.transform(found, lambda f: F.when(
         f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
     return F.when(line.rlike(rf"(?s)\A{QUOTED_FIELD}(?:,{QUOTED_FIELD})*+\z"), inner)

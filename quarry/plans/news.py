@@ -8,13 +8,19 @@ Rows without text or label go to a quarantine table, never to the output.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.functions.text import joined_text, screening_normalize, scrub_for_training, strip_padding
 from quarry.operators.ranking import global_rank
 from quarry.operators.sampling import keep_last_per_class, repeat_to_cap, stratified_sides
 from quarry.plans.newsdocs import LABEL_TASKS, latest_documents, latest_labels
+from quarry.session import scratch_path
+from quarry.sources.delimited import read_delimited, write_delimited
+from quarry.sources.tables import SCHEMAS, read_table
 
 LABEL_MARKER = "__label__"
 
@@ -73,12 +79,18 @@ def news_class_balance(spark: SparkSession, root: str) -> DataFrame:
     The all-sources rows roll up the small per-source aggregate, not the documents."""
     docs = read_news_documents(spark, root, "timeliness")
     per_source = docs.groupBy("source", "label").agg(F.count(F.lit(1)).cast("long").alias("n"))
-    overall = per_source.groupBy("label").agg(F.sum("n").cast("long").alias("n")).select(
-        F.lit(None).cast("string").alias("source"), "label", "n")
-    both = per_source.unionByName(overall)
-    group = Window.partitionBy("source")
+    return class_balance(per_source)
+
+
+def class_balance(per_source: DataFrame) -> DataFrame:
+    """Weights and ratios of ``(source, label, n)`` and of all sources together. Documents without a
+    source are a group of their own beside the rows for all sources."""
+    counts = per_source.withColumn("all", F.lit(False))
+    overall = counts.groupBy("label").agg(F.sum("n").cast("long").alias("n")).select(
+        F.lit(None).cast("string").alias("source"), "label", "n", F.lit(True).alias("all"))
+    group = Window.partitionBy("all", "source")
     rest = F.sum("n").over(group) - F.col("n")
-    return both.select(
+    return counts.unionByName(overall).select(
         "source", "label", "n",
         (F.max("n").over(group) / F.col("n")).alias("weight"),
         F.when(rest == 0, F.lit(None)).otherwise(F.col("n") / rest).alias("ratio_to_rest"),
@@ -217,6 +229,25 @@ def next_char_windows(spark: SparkSession, root: str, length: int = 100) -> Data
     return char_windows(scrubbed, "scrubbed", length)
 
 
+def news_delimited_round_trip(spark: SparkSession, root: str, separator: str = "\t", quote: str = '"', encoding: str = "UTF-8") -> DataFrame:
+    """The news table after it was written as delimited text and loaded again."""
+    news, path = read_table(spark, root, "news_docs"), scratch_path(spark, f"news-text-{uuid.uuid4().hex}")
+    write_delimited(news, path, separator, quote, encoding)
+    return read_delimited(spark, path, news.schema, separator, quote, encoding)[0]
+
+
+def run_export_news(spark: SparkSession, input_root: str, path: str, separator: str = "\t", quote: str = '"', encoding: str = "UTF-8") -> None:
+    """Batch entry point: the news table as delimited text for other systems."""
+    write_delimited(read_table(spark, input_root, "news_docs"), path, separator, quote, encoding)
+
+
+def run_import_news(spark: SparkSession, path: str, output_root: str, separator: str = "\t", quote: str = '"', encoding: str = "UTF-8") -> None:
+    """Batch entry point: delimited news files as a table, and records that don't fit it apart."""
+    schema = StructType.fromDDL(SCHEMAS["news_docs"])
+    for name, table in zip(("news_docs", "news_docs_quarantine"), read_delimited(spark, path, schema, separator, quote, encoding)):
+        table.write.mode("overwrite").parquet(f"{output_root}/{name}")
+
+
 def publish_news_documents(spark: SparkSession, root: str, base_id: int = 1_000_000, batch: str = "b1") -> DataFrame:
     """Merge validated documents into the nested document template with consecutive ids
     in (published_at, doc_id) order and a batch tag."""

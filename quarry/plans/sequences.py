@@ -1,9 +1,8 @@
 """Job status sequences: action values from logged transitions, a linear-chain sequence
 model with fixed emissions, and best-path labelling.
 
-States are upper-cased statuses; the observation of an event is the bucket
-floor(log2(1 + seconds since the job's previous event)), capped, with a separate symbol
-for a job's first event. Model-sized statistics (transition counts, expected counts) are
+States are the upper-cased statuses that occur in the data. The observation of an event is 0 for
+a job's first event, else 1 + floor(log2(1 + seconds since the event before)). Model-sized statistics (transition counts, expected counts) are
 summed by Spark; the sweeps and gradient steps run on those small tables.
 
 Each job's events are gathered into one ordered sequence (a job's polls over its
@@ -20,25 +19,30 @@ from pyspark.sql import functions as F
 from quarry.plans.jobs import TERMINAL, job_events
 from quarry.session import checkpoint_dir
 
-STATES = ["NEW", "SUBMITTED", "ACCEPTED", "RUNNING", "FINISHED", "FAILED", "KILLED"]
-MAX_GAP_BUCKET = 12
-FIRST_SYMBOL = MAX_GAP_BUCKET + 1
-N_OBS = MAX_GAP_BUCKET + 2
+LIFE = ["NEW", "SUBMITTED", "ACCEPTED", "RUNNING", "FINISHED", "FAILED", "KILLED"]
 REWARD = {"FINISHED": 1.0, "FAILED": -1.0, "KILLED": -1.0}
 
 
 def ordered_events(spark: SparkSession, root: str) -> DataFrame:
-    """Deduplicated events with state index, gap symbol and position within the job."""
-    ev = job_events(spark, root).dropDuplicates(["event_id"]).select(
-        "app_id", "event_id", "event_ts", F.upper("status").alias("status"))
-    state_idx = F.array_position(F.array(*[F.lit(s) for s in STATES]), F.col("status")).cast("int") - 1
+    """Events, each once, with state number, gap symbol and position within the job."""
+    return numbered_events(job_events(spark, root).dropDuplicates(["event_id"]))
+
+
+def numbered_events(events: DataFrame) -> DataFrame:
+    """Every status found is a state: the usual ones in the order of a job's life, then all
+    others by name. A null status counts as an empty one."""
+    ev = events.select("app_id", "event_id", "event_ts", F.coalesce(F.upper("status"), F.lit("")).alias("status"))
+    found = {r["status"] for r in ev.select("status").distinct().collect()}
+    names = [s for s in LIFE if s in found] + sorted(found - set(LIFE))
     w = Window.partitionBy("app_id").orderBy("event_ts", "event_id")
     gap = F.col("event_ts").cast("double") - F.lag(F.col("event_ts").cast("double")).over(w)
-    obs = F.when(gap.isNull(), F.lit(FIRST_SYMBOL)).otherwise(
-        F.least(F.floor(F.log2(F.lit(1.0) + F.greatest(gap, F.lit(0.0)))), F.lit(MAX_GAP_BUCKET))).cast("int")
-    return ev.filter(state_idx >= 0).select("app_id", "event_id", "event_ts", "status",
-                                             state_idx.alias("state"), obs.alias("obs"),
-                                             F.row_number().over(w).alias("pos"))
+    obs = F.when(gap.isNull(), F.lit(0)).otherwise(F.floor(F.log2(F.lit(1.0) + F.greatest(gap, F.lit(0.0)))) + 1)
+    return ev.select("app_id", "event_id", "event_ts", "status", (F.array_position(F.lit(names), F.col("status")) - 1).cast("int").alias("state"),
+                     obs.cast("int").alias("obs"), F.row_number().over(w).alias("pos"))
+
+
+def state_names(events: DataFrame) -> list[str]:
+    return [r["status"] for r in events.select("state", "status").distinct().orderBy("state").collect()]
 
 
 def sequences(events: DataFrame) -> DataFrame:
@@ -92,12 +96,60 @@ def sweep_action_values(stats: list[dict], method: str, gamma: float = 0.9, tol:
     return {k: (q[k], visits[k]) for k in keys}, max_sweeps
 
 
-def action_values(spark: SparkSession, root: str, gamma: float = 0.9) -> DataFrame:
-    stats = [r.asDict() for r in transition_stats(ordered_events(spark, root)).collect()]
-    rows = []
-    for method in ("q_learning", "sarsa"):
-        q, _ = sweep_action_values(stats, method, gamma)
-        rows += [(method, s, a, float(v), int(n)) for (s, a), (v, n) in q.items()]
+def traced_values(seqs: DataFrame, names: list[str], gamma: float = 0.9, fade: float = 0.9, tol: float = 1e-6,
+                  max_sweeps: int = 100) -> dict[tuple[str, str], tuple[float, int]]:
+    """SARSA with eligibility traces over the logged jobs: ``{(state, action): (value, visits)}``.
+
+    What a step learns goes to all steps before it in the job, ``gamma * fade`` as much with each
+    step back. A sweep goes through all jobs with the same values and then moves each value by
+    the mean of what its visits earned; only these sums reach the driver.
+    """
+    k = len(names)
+    reward = np.array([REWARD.get(s, 0.0) for s in names])
+    ends = np.array([s in TERMINAL for s in names])
+    q, visits = np.zeros((k, k)), np.zeros((k, k))
+
+    def sweep(batches):
+        moved, seen = np.zeros((k, k)), np.zeros((k, k))
+        for pdf in batches:
+            for states in pdf["states"]:
+                credit = 0.0  # what the steps from here on learn, faded back to this one
+                for t in range(len(states) - 2, -1, -1):
+                    s, a = states[t], states[t + 1]
+                    if ends[s]:
+                        credit = 0.0
+                        continue
+                    if ends[a]:
+                        after, credit = 0.0, 0.0
+                    else:
+                        after = q[a, states[t + 2]] if t + 2 < len(states) else 0.0
+                    credit = reward[a] + gamma * after - q[s, a] + gamma * fade * credit
+                    moved[s, a] += credit
+                    seen[s, a] += 1
+        s, a = np.nonzero(seen)
+        yield pd.DataFrame({"s": s, "a": a, "moved": moved[s, a], "seen": seen[s, a]})
+
+    for _ in range(max_sweeps):
+        change = 0.0
+        sums = seqs.select("states").mapInPandas(sweep, "s int, a int, moved double, seen double").groupBy("s", "a").agg(
+            F.sum("moved").alias("moved"), F.sum("seen").alias("seen")).collect()
+        step = np.zeros((k, k))
+        for r in sums:
+            step[r["s"], r["a"]], visits[r["s"], r["a"]] = r["moved"] / r["seen"], r["seen"]
+        q = q + step
+        if np.abs(step).max(initial=0) < tol:
+            break
+    return {(names[s], names[a]): (float(q[s, a]), int(visits[s, a])) for s, a in zip(*np.nonzero(visits))}
+
+
+def action_values(spark: SparkSession, root: str, gamma: float = 0.9, fade: float = 0.9) -> DataFrame:
+    """Values of each state's logged next states by Q-learning, SARSA and SARSA with traces."""
+    checkpoint_dir(spark)
+    events = ordered_events(spark, root).checkpoint()
+    stats = [r.asDict() for r in transition_stats(events).collect()]
+    found = {m: sweep_action_values(stats, m, gamma)[0] for m in ("q_learning", "sarsa")}
+    found["sarsa_lambda"] = traced_values(sequences(events).checkpoint(), state_names(events), gamma, fade)
+    rows = [(method, s, a, float(v), int(n)) for method, q in found.items() for (s, a), (v, n) in q.items()]
     return spark.createDataFrame(rows, "method string, state string, action string, q double, visits long")
 
 
@@ -105,8 +157,9 @@ def action_values(spark: SparkSession, root: str, gamma: float = 0.9) -> DataFra
 
 def emission_scores(events: DataFrame) -> np.ndarray:
     """Fixed log P(obs | state) with add-one smoothing, from one grouped count."""
-    counts = np.ones((len(STATES), N_OBS))
-    for r in events.groupBy("state", "obs").agg(F.count(F.lit(1)).alias("n")).collect():
+    found = events.groupBy("state", "obs").agg(F.count(F.lit(1)).alias("n")).collect()
+    counts = np.ones([max((r[c] for r in found), default=-1) + 1 for c in ("state", "obs")])
+    for r in found:
         counts[r["state"], r["obs"]] += r["n"]
     return np.log(counts / counts.sum(axis=1, keepdims=True))
 
@@ -156,10 +209,11 @@ def _expected_counts(seqs: DataFrame, start: np.ndarray, trans: np.ndarray, emit
 
 def observed_counts(events: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """How many jobs start in each state, and how often each state follows each other one."""
-    k = len(STATES)
-    start, trans = np.zeros(k), np.zeros((k, k))
     before = F.lag("state").over(Window.partitionBy("app_id").orderBy("pos"))
-    for r in events.select(before.alias("before"), "state").groupBy("before", "state").agg(F.count(F.lit(1)).alias("n")).collect():
+    found = events.select(before.alias("before"), "state").groupBy("before", "state").agg(F.count(F.lit(1)).alias("n")).collect()
+    k = max((r["state"] for r in found), default=-1) + 1
+    start, trans = np.zeros(k), np.zeros((k, k))
+    for r in found:
         if r["before"] is None:
             start[r["state"]] = r["n"]
         else:
@@ -191,17 +245,16 @@ def _model(spark: SparkSession, root: str, rounds: int):
     seqs = sequences(events).checkpoint(eager=True)
     emit = emission_scores(events)
     start, trans, history = fit_sequence_model(seqs, observed_counts(events), emit, rounds)
-    return seqs, emit, start, trans, history
+    return seqs, emit, start, trans, history, state_names(events)
 
 
 def fit_event_sequence_model(spark: SparkSession, root: str, rounds: int = 30) -> DataFrame:
     """``(kind, from_state, to_state, score)``: learnt start ('start', null, state) and
     transition scores, and the fixed emissions ('emission', state, symbol)."""
-    _, emit, start, trans, _ = _model(spark, root, rounds)
-    rows = [("start", None, STATES[j], float(start[j])) for j in range(len(STATES))]
-    rows += [("transition", STATES[i], STATES[j], float(trans[i, j]))
-             for i in range(len(STATES)) for j in range(len(STATES))]
-    rows += [("emission", STATES[i], str(o), float(emit[i, o])) for i in range(len(STATES)) for o in range(N_OBS)]
+    _, emit, start, trans, _, names = _model(spark, root, rounds)
+    rows = [("start", None, s, float(x)) for s, x in zip(names, start)]
+    rows += [("transition", s, to, float(x)) for s, line in zip(names, trans) for to, x in zip(names, line)]
+    rows += [("emission", s, str(o), float(x)) for s, line in zip(names, emit) for o, x in enumerate(line)]
     return spark.createDataFrame(rows, "kind string, from_state string, to_state string, score double")
 
 
@@ -222,7 +275,7 @@ def viterbi(obs: np.ndarray, start: np.ndarray, trans: np.ndarray, emit: np.ndar
     return path[::-1], float(score.max())
 
 
-def label_sequences(seqs: DataFrame, start: np.ndarray, trans: np.ndarray, emit: np.ndarray) -> DataFrame:
+def label_sequences(seqs: DataFrame, start: np.ndarray, trans: np.ndarray, emit: np.ndarray, names: list[str]) -> DataFrame:
     def decode(batches):
         for pdf in batches:
             rows = {"app_id": [], "event_id": [], "pos": [], "state": [], "path_score": []}
@@ -232,7 +285,7 @@ def label_sequences(seqs: DataFrame, start: np.ndarray, trans: np.ndarray, emit:
                     rows["app_id"].append(app)
                     rows["event_id"].append(int(eid))
                     rows["pos"].append(p)
-                    rows["state"].append(STATES[s])
+                    rows["state"].append(names[s])
                     rows["path_score"].append(sc)
             yield pd.DataFrame(rows)
 
@@ -241,5 +294,5 @@ def label_sequences(seqs: DataFrame, start: np.ndarray, trans: np.ndarray, emit:
 
 
 def label_event_sequences(spark: SparkSession, root: str, rounds: int = 30) -> DataFrame:
-    seqs, emit, start, trans, _ = _model(spark, root, rounds)
-    return label_sequences(seqs, start, trans, emit)
+    seqs, emit, start, trans, _, names = _model(spark, root, rounds)
+    return label_sequences(seqs, start, trans, emit, names)

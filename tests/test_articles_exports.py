@@ -51,3 +51,10 @@ def test_exported_files(spark, scratch):
            spark.read.parquet(os.path.join(scratch, "rule_hits_quarantine")).collect()}
     assert bad == {("a.dat", 3, "field count"), ("c.csv", 3, "hits are no whole number"), ("c.csv", 4, "unclosed quote"),
                    ("c.csv", 5, "unclosed quote")}
+
+
+def test_first_field_may_be_empty(spark):
+    lines = [(1, "a.csv", 1, ",c1,r,5"), (2, "a.csv", 2, '"",,r,7'), (3, "a.csv", 3, ",,,"), (4, "a.csv", 4, '"p ""q"", x",c,r,1')]
+    hits, bad = exports.parse_exports(spark.createDataFrame(lines, "line_id long, file_name string, line_no int, line string"))
+    assert {tuple(r)[2:] for r in hits.collect()} == {(None, None, "r", 7), (None, "c1", "r", 5), ('p "q", x', "c", "r", 1)}
+    assert [r.line_no for r in bad.collect()] == [3]

@@ -89,3 +89,10 @@ def test_publish_appends(spark, scratch):
     news.run_publish_news_documents(spark, _root("sf0.001"), sink, base_id=10, batch="b2")
     back = spark.read.parquet(sink)
     assert back.filter("batch = 'b1'").count() == back.filter("batch = 'b2'").count() > 0
+
+
+def test_balance_keeps_a_missing_source_apart(spark):
+    counts = spark.createDataFrame([(None, 0, 2), (None, 1, 4), ("a", 0, 10)], "source string, label int, n long")
+    got = sorted(map(tuple, news.class_balance(counts).collect()), key=repr)
+    assert got == sorted([(None, 0, 2, 2.0, 0.5), (None, 1, 4, 1.0, 2.0), ("a", 0, 10, 1.0, None),
+                          (None, 0, 12, 1.0, 3.0), (None, 1, 4, 3.0, 4 / 12)], key=repr)

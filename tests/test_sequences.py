@@ -3,6 +3,7 @@ enumeration, likelihood growth, and sweeps against a hand-computed case."""
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import os
 
@@ -46,9 +47,9 @@ def test_forward_backward_and_viterbi_match_enumeration():
 
 def test_training_raises_likelihood(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    seqs, emit, start, trans, history = sequences._model(spark, root, rounds=8)
+    seqs, emit, start, trans, history, names = sequences._model(spark, root, rounds=8)
     assert all(b >= a - 1e-9 for a, b in zip(history, history[1:]))
-    labelled = sequences.label_sequences(seqs, start, trans, emit)
+    labelled = sequences.label_sequences(seqs, start, trans, emit, names)
     assert labelled.count() == sequences.ordered_events(spark, root).count()
 
 
@@ -91,3 +92,43 @@ def test_action_values_hand_case():
     assert q[("A", "FAILED")] == (pytest.approx(-1.0), 1)
     s, _ = sequences.sweep_action_values(stats, "sarsa", gamma=0.5)
     assert s[("A", "B")][0] == pytest.approx(0.5)
+
+
+def _events(spark, jobs):
+    """Made-up events, an hour apart, from lists of statuses."""
+    rows = [(f"j{j}", 100 * j + i, dt.datetime(2026, 1, 5 + i // 24, i % 24), s) for j, job in enumerate(jobs) for i, s in enumerate(job)]
+    return sequences.numbered_events(spark.createDataFrame(rows, "app_id string, event_id long, event_ts timestamp, status string"))
+
+
+def test_unlisted_statuses_are_states(spark):
+    """PREEMPTED lies between ACCEPTED and RUNNING, so these two never follow each other."""
+    events = _events(spark, [["ACCEPTED", "preempted", "RUNNING", None]])
+    assert sequences.state_names(events) == ["ACCEPTED", "RUNNING", "", "PREEMPTED"]
+    steps = {(r.s, r.a) for r in sequences.transition_stats(events).collect()}
+    assert steps == {("ACCEPTED", "PREEMPTED"), ("PREEMPTED", "RUNNING"), ("RUNNING", "")}
+    assert {r.obs for r in events.collect()} == {0, 12}
+
+
+def test_traces_match_a_plain_loop(spark):
+    jobs = [["NEW", "RUNNING", "RUNNING", "FINISHED"], ["NEW", "RUNNING", "FAILED", "RUNNING", "RUNNING"], ["NEW", "RUNNING"], ["KILLED"]]
+    gamma, fade, sweeps = 0.8, 0.5, 7
+    reward, q = {"FINISHED": 1.0, "FAILED": -1.0, "KILLED": -1.0}, {}
+    for _ in range(sweeps):
+        moved, visits = {}, {}
+        for job in jobs:
+            trace = {}
+            for t, (s, a) in enumerate(zip(job, job[1:])):
+                if s in reward:
+                    trace = {}
+                    continue
+                after = 0.0 if a in reward or t + 2 >= len(job) else q.get((a, job[t + 2]), 0.0)
+                error = reward.get(a, 0.0) + gamma * after - q.get((s, a), 0.0)
+                trace[s, a] = trace.get((s, a), 0.0) + 1
+                visits[s, a] = visits.get((s, a), 0) + 1
+                for step, share in trace.items():
+                    moved[step] = moved.get(step, 0.0) + error * share
+                trace = {step: share * gamma * fade for step, share in trace.items()}
+        q = {step: q.get(step, 0.0) + moved[step] / n for step, n in visits.items()}
+    events = _events(spark, jobs)
+    got = sequences.traced_values(sequences.sequences(events), sequences.state_names(events), gamma, fade, tol=0, max_sweeps=sweeps)
+    assert {k: v[0] for k, v in got.items()} == pytest.approx(q) and {k: v[1] for k, v in got.items()} == visits
