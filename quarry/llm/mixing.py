@@ -3,8 +3,9 @@
 Every document starts with the fraction of itself that its source's target asks for. The
 cube method then moves these fractions, three documents at a time, in the one direction that
 changes neither the source's words nor its number of documents, until one of the three is
-fully in or out. Blocks of a source do this apart; the two or fewer documents that each
-leaves undecided meet in one last, small problem.
+fully in or out. Blocks of a source do this apart and hold some short documents back. These and
+the few documents that each leaves undecided meet in one last, small problem, where short
+documents make up for what rounding a long one adds or takes away.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from quarry.sources.tables import read_table
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 BLOCK_ROWS = 50_000
+SHORT_ROWS = 64  # held back by each block
 _EDGE = 1e-9
 
 
@@ -82,6 +84,16 @@ def land(sizes: list[float], parts: list[float]) -> list[float]:
     return parts
 
 
+def settle(sizes: list[float], parts: list[float], want: float) -> list[float]:
+    """Take or drop whole documents, longest first, where that brings the total nearer to ``want``."""
+    parts, miss = list(parts), want - sum(s * p for s, p in zip(sizes, parts))
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        change = sizes[i] * (1 - 2 * parts[i])
+        if abs(miss - change) < abs(miss):
+            parts[i], miss = 1 - parts[i], miss - change
+    return parts
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 11) -> DataFrame:
     """How often the mix takes each document.
 
@@ -103,9 +115,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     def solve(last: bool):
         def run(pdf: pd.DataFrame) -> pd.DataFrame:
             pdf = pdf.sort_values(["size", "_id", "_tag"], ascending=False)
-            sizes = pdf["size"].tolist()
-            parts = fly(sizes, pdf["part"].tolist(), random.Random(f"{seed} {pdf['block'].iloc[0]} {len(pdf)}"))
-            pdf["part"] = land(sizes, parts) if last else parts
+            sizes, given = pdf["size"].tolist(), pdf["part"].tolist()
+            words = sum(s > 0 for s in sizes)
+            short = range(max(words - SHORT_ROWS, 0), 0 if last else words)
+            rest = [i for i in range(len(sizes)) if i not in short]
+            parts = fly([sizes[i] for i in rest], [given[i] for i in rest], random.Random(f"{seed} {pdf['block'].iloc[0]} {len(pdf)}"))
+            for i, part in zip(rest, parts):
+                given[i] = part
+            pdf["part"] = settle(sizes, land(sizes, given), sum(s * p for s, p in zip(sizes, pdf["part"]))) if last else given
             return pdf
         return run
 

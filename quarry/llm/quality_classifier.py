@@ -122,10 +122,14 @@ def _features(batch: pa.RecordBatch) -> np.ndarray:
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> AdditiveModel:
     """Fit on at most ``rows`` documents with a ``quality`` label of 0 or 1, chosen by a hash
     of their id. Rows without an id or label are left out."""
-    described = map_batches(docs.select("doc_id", "text"), lambda b: {
-        "doc_id": b.column("doc_id"), "x": pa.array(_features(b).tolist(), pa.list_(pa.float64()))}, "doc_id long, x array<double>")
-    known = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
-    sample = described.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "x", "quality").limit(rows).collect()
+    known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").distinct()
+    # A fifth more than wanted by hash; texts are only read for these.
+    share = min(1.0, 1.2 * rows / max(known.count(), 1))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < F.lit(int(share * (1 << 32))))
+    described = map_batches(docs.select("doc_id", "text").join(chosen, "doc_id"), lambda b: {
+        "doc_id": b.column("doc_id"), "quality": b.column("quality").cast(pa.int64()), "x": pa.array(_features(b).tolist(), pa.list_(pa.float64()))},
+        "doc_id long, quality long, x array<double>")
+    sample = described.orderBy(F.xxhash64("doc_id"), "doc_id", "x", "quality").limit(rows).collect()
     return AdditiveModel().fit(np.array([r["x"] for r in sample]).reshape(-1, len(FEATURES)), np.array([r["quality"] for r in sample], float))
 
 

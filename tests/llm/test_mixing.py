@@ -36,7 +36,7 @@ def test_targets_are_met(spark, monkeypatch):
     for r in got:
         assert abs(r.target - want[r.source]) < 1e-6 and r.source_size == sizes[r.source]
     for s in sizes:
-        assert abs(taken[s] - want[s]) <= 200, s
+        assert abs(taken[s] - want[s]) <= (200 if s == "tiny" else 40), s
     again = mixing.mix_sources(df.repartition(5)).collect()
     assert Counter((r.doc_id, r.copies) for r in got) == Counter((r.doc_id, r.copies) for r in again)
     out = mixing.mixed_documents(df)
@@ -70,3 +70,7 @@ def test_query_on_documents(spark, root):
     rows = mixing.words_taken(spark, root).collect()
     assert len(rows) == spark.read.parquet(f"{root}/documents.parquet").count()
     assert all(r.taken <= 3 * r["size"] for r in rows)
+    taken = Counter()
+    for r in rows:
+        taken[r.source_size, r.target] += r.taken
+    assert all(abs(n - target) <= max(10, 0.01 * target) for (_, target), n in taken.items()), taken

@@ -33,3 +33,14 @@ def test_held_out_accuracy(spark, root):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) for r in rows)
     unseen = [r.predicted == truth[r.doc_id] for r in rows if r.held_out and r.doc_id in truth]
     assert np.mean(unseen) > 0.95
+
+
+def test_large_label_tables_are_sampled_by_id(spark, monkeypatch):
+    """Only texts of the sample are described, and the sample doesn't depend on the partitioning."""
+    seen = spark.sparkContext.accumulator(0)
+    plain = qc._features
+    monkeypatch.setattr(qc, "_features", lambda b: (seen.add(b.num_rows), plain(b))[1])
+    docs = spark.range(4000).selectExpr("id as doc_id", "concat(if(id % 2 = 0, 'Fine words. ', 'BAD!! '), id) as text")
+    labels = spark.range(4000).selectExpr("id as doc_id", "1 - id % 2 as quality")
+    a, b = qc.fit_quality(docs, labels, rows=300), qc.fit_quality(docs.repartition(7), labels, rows=300)
+    assert 600 <= seen.value <= 900 and (a.tables == b.tables).all()
