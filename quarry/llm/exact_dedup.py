@@ -17,8 +17,10 @@ from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 from quarry.streaming.source import stream_table
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STORE = "spark.sql.streaming.stateStore."
+# Each partition has a store of its own, which should not reserve disk space ahead.
+_SETTINGS = {_STORE + "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+             _STORE + "rocksdb.allowFAllocate": "false"}
 
 
 def folded(text: Column) -> Column:
@@ -48,15 +50,17 @@ def run_exact_dedup(spark: SparkSession, input_root: str, groups_path: str, prog
     Each batch writes the groups that it changed to a folder of its own and overwrites that
     folder when it is repeated after a failure.
     """
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in _SETTINGS}
+    for k, v in _SETTINGS.items():
+        spark.conf.set(k, v)
     try:
         groups = _rows(stream_table(spark, input_root, "documents", files_per_batch)).groupBy("digest").agg(_stays(), F.count(F.lit(1)).alias("size"))
         stream = (groups.writeStream.outputMode("update")
                   .foreachBatch(lambda rows, batch: rows.write.mode("overwrite").parquet(f"{groups_path}/batch={batch}"))
                   .option("checkpointLocation", progress_path).trigger(availableNow=True).start())
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     stream.awaitTermination()
 
 
