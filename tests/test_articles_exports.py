@@ -58,3 +58,11 @@ def test_first_field_may_be_empty(spark):
     hits, bad = exports.parse_exports(spark.createDataFrame(lines, "line_id long, file_name string, line_no int, line string"))
     assert {tuple(r)[2:] for r in hits.collect()} == {(None, None, "r", 7), (None, "c1", "r", 5), ('p "q", x', "c", "r", 1)}
     assert [r.line_no for r in bad.collect()] == [3]
+
+
+def test_category_lists_hold_nested_elements(spark):
+    """An inner div doesn't end the list, and what follows the list isn't part of it."""
+    html = ('<p>x</p><div class="c" id="mw-normal-catlinks"><div>Categories</div><DIV><ul><li><a href="/a"><b>Old</b> towns</a></li>'
+            '<li>Ports &amp; docks</li></ul></DIV></div><div><ul><li>Not one</li></ul></div>')
+    got = articles.page_categories(spark.createDataFrame([(1, html), (2, "<div id=mw-hidden-catlinks><li>Open"), (3, "")], "page_id long, html string"))
+    assert {tuple(r) for r in got.collect()} == {(1, "Old towns", False), (1, "Ports & docks", False)}
