@@ -94,6 +94,34 @@ def run_training_set(spark: SparkSession, input_root: str, output_root: str, val
     training_manifest(filled, valid_share).write.mode("overwrite").json(f"{output_root}/manifest")
 
 
+def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Predicted against actual click rate in ``bins`` equal bins of impressions, from the lowest
+    ``served_ctr`` to the highest. Impressions without a prediction are left out."""
+    known = scored.where("served_ctr IS NOT NULL AND NOT isnan(served_ctr)").select("log_id", "served_ctr", "label")
+    placed = global_rank(known, ["served_ctr", "log_id"], rank_col="place")
+    total = placed.agg(F.count(F.lit(1)).alias("total"))  # one row
+    binned = placed.crossJoin(F.broadcast(total)).groupBy((F.floor((F.col("place") - 1) * bins / F.col("total")) + 1).cast("int").alias("bin"))
+    return binned.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("clicks"), F.min("served_ctr").alias("low"),
+        F.max("served_ctr").alias("high"), F.avg("served_ctr").alias("predicted")).withColumn("actual", F.col("clicks") / F.col("n")).withColumn(
+        "ratio", F.try_divide("predicted", "actual"))
+
+
+def ctr_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the served click probabilities can be taken at face value."""
+    return calibration(ad_log(spark, root))
+
+
+CTR_CALIBRATION_SQL = """
+WITH a AS (SELECT DISTINCT ON (log_id) log_id, served_ctr, label FROM ad_log),
+p AS (SELECT *, row_number() OVER (ORDER BY served_ctr, log_id) - 1 AS p, count(*) OVER () AS total
+      FROM a WHERE served_ctr IS NOT NULL AND NOT isnan(served_ctr))
+SELECT CAST(1 + 10 * p // total AS INT) AS bin, count(*) AS n, count(*) FILTER (label = 1) AS clicks, min(served_ctr) AS low,
+       max(served_ctr) AS high, avg(served_ctr) AS predicted, clicks / n AS actual, CASE WHEN clicks > 0 THEN predicted / actual END AS ratio
+FROM p GROUP BY 1
+"""
+
+
 def ctr_write_sparse_lines(spark: SparkSession, root: str) -> DataFrame:
     enc = ctr_encode_examples(spark, root)
     return enc.select("log_id", sparse_line(F.col("label"), F.col("feat_idx"), F.col("feat_val"), len(NUMERIC)).alias("line"))
