@@ -96,3 +96,11 @@ def test_balance_keeps_a_missing_source_apart(spark):
     got = sorted(map(tuple, news.class_balance(counts).collect()), key=repr)
     assert got == sorted([(None, 0, 2, 2.0, 0.5), (None, 1, 4, 1.0, 2.0), ("a", 0, 10, 1.0, None),
                           (None, 0, 12, 1.0, 3.0), (None, 1, 4, 3.0, 4 / 12)], key=repr)
+
+
+def test_character_windows_need_no_row_per_character(spark):
+    docs = spark.createDataFrame([(1, "abcab\U0001F600cd"), (2, "ab"), (3, None), (4, "")], "doc_id long, text string")
+    windows = news.char_windows(docs, "text", 2)
+    assert sorted(map(tuple, windows.collect())) == [(1, 0, [0, 1], [1, 2]), (1, 1, [0, 1], [1, 4])]
+    plan = windows._jdf.queryExecution().toString()
+    assert "Join" not in plan and "Generate" not in plan
