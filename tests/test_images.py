@@ -9,7 +9,9 @@ import random
 import numpy as np
 import pytest
 
-from quarry.operators.neighbours import blocked_topk, cosine_kernel, rank_candidates
+from quarry.operators import neighbours
+from quarry.operators.clustering import radius_pairs
+from quarry.operators.neighbours import BLOCK_BYTES, blocked_topk, cosine_kernel, rank_candidates, rows_of_block, sq_euclidean_kernel
 from quarry.plans import images
 from sqlcheck import assert_matches_sql
 
@@ -145,3 +147,47 @@ def test_augment_laws(spark):
     src = {r["image_id"]: list(r["rgb"]) for r in valid.filter("width = 16 and height = 16").collect()}
     got = {r["image_id"]: list(r["rgb"]) for r in fixed.collect()}
     assert got and got == src
+
+
+def test_copies_of_rows_follow_the_cores():
+    """Six times the rows in a search are copied to as many blocks, while the blocks fit a task."""
+    blocks = [n / rows_of_block(n, n, 512, 12, 2048) for n in (250_000, 1_500_000)]
+    assert blocks[1] == pytest.approx(blocks[0], rel=0.01) and blocks[1] < 14
+    assert rows_of_block(250_000, 250_000, 20_480, 12, 2048) == BLOCK_BYTES // 20_480
+
+
+@pytest.mark.parametrize("margin", [0.0, 0.05])
+def test_large_blocks_are_compared_in_pieces(spark, monkeypatch, margin):
+    monkeypatch.setattr(neighbours, "GROUPS_PER_CORE", 0.01)
+    rng = np.random.default_rng(3)
+    vecs = np.round(rng.normal(size=(150, 3)))  # many ties
+    vecs[:, 0] += 5
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id long, vec array<double>")
+    found = blocked_topk(df, df, 4, sq_euclidean_kernel, block_rows=32, margin=margin)
+    dist = ((vecs[:, None] - vecs[None]) ** 2).sum(2)
+    want = {(q, r + 1, int(c)) for q in range(150) for r, c in enumerate(np.lexsort((np.arange(150), dist[q]))[:4])}
+    assert {(r.qid, r.rank, r.cid) for r in rank_candidates(found, 4).collect()} == want
+    if not margin:
+        assert found.count() == 4 * 150
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Shuffles that stay in several partitions, as those of large tables do."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_blocks_meet_in_many_partitions(spark, many_partitions):
+    rng = np.random.default_rng(4)
+    vecs = rng.normal(size=(200, 4))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id long, vec array<double>")
+    unit = vecs / np.linalg.norm(vecs, axis=1)[:, None]
+    sims = unit @ unit.T
+    found = rank_candidates(blocked_topk(df, df, 3, cosine_kernel, ascending=False, block_rows=16), 3, ascending=False).collect()
+    assert {(r.qid, r.rank, r.cid) for r in found} == {(q, r + 1, int(c)) for q in range(200) for r, c in enumerate(np.argsort(-sims[q])[:3])}
+    pairs = {(r.a, r.b) for r in radius_pairs(df, 0.9, block_rows=16).collect()}
+    assert pairs == {(int(a), int(b)) for a, b in np.argwhere(sims >= 0.9)}
