@@ -4,6 +4,9 @@ Random hyperplanes through the collection's mean cut the space into buckets; sim
 tend to lie on the same side of each. A query looks into its own bucket of every table and into
 those across the planes that it lies closest to, and scores what it finds there exactly. The
 number of planes grows with the collection, so a bucket holds about as many vectors at any size.
+
+Each bucket is scored in one place, which gives back only the best matches of each query, so the
+rows that move grow with the vectors and not with the pairs compared.
 """
 
 from __future__ import annotations
@@ -16,9 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.neighbours import blocked_topk, cosine_kernel, rank_candidates
+from quarry.operators.joins import broadcast_if_small
+from quarry.operators.neighbours import blocked_topk, cosine_kernel, nearest_places, rank_candidates
 
 BUCKET_ROWS = 256
+GROUP_ROWS = 4096  # of either side scored in one group; fuller buckets are cut
+PLACES = ["table", "bucket"]
 
 
 def _planes(dim: int, tables: int, bits: int, seed: int) -> np.ndarray:
@@ -31,7 +37,7 @@ def _unit(vec: str = "vec"):
 
 
 def _buckets(units: DataFrame, shape: dict, probes: int) -> DataFrame:
-    """``(id, table, bucket)``: for each table a vector's own bucket and ``probes`` more."""
+    """``(id, unit, table, bucket)``: for each table a vector's own bucket and ``probes`` more."""
     planes, mean = _planes(len(shape["mean"]), shape["tables"], shape["bits"], shape["seed"]), np.array(shape["mean"])
     places = 1 << np.arange(shape["bits"])
 
@@ -45,10 +51,51 @@ def _buckets(units: DataFrame, shape: dict, probes: int) -> DataFrame:
                 own = (side > 0) @ places
                 near = np.argsort(np.abs(side), axis=1)[:, :probes]
                 buckets = np.column_stack([own, own[:, None] ^ places[near]])
-                ids = np.repeat(batch.column("id").to_numpy(), buckets.shape[1])
-                yield pa.RecordBatch.from_pydict({"id": ids, "table": np.full(len(ids), table), "bucket": buckets.ravel()})
-
-    return units.select("id", "unit").mapInArrow(find, "id long, table long, bucket long")
+                rows = batch.take(pa.array(np.repeat(np.arange(batch.num_rows), buckets.shape[1])))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.full(len(rows), table)), pa.array(buckets.ravel())],
+                                                 ["id", "unit", *PLACES])
+
+    return units.select("id", "unit").mapInArrow(find, "id long, unit array<double>, table long, bucket long")
+
+
+def _cut(rows: DataFrame, others: DataFrame, own: str, other: str) -> DataFrame:
+    """``rows`` of buckets dealt into pieces ``own`` of about ``GROUP_ROWS``, with a copy for each piece
+    ``other`` of the rows that they are compared with. Only the few buckets that need a cut are looked up."""
+    def pieces(side: DataFrame, name: str) -> DataFrame:
+        full = side.groupBy(*PLACES).agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).alias(name)).where(F.col(name) > 1)
+        return broadcast_if_small(full)
+
+    counted = rows.join(pieces(rows.select(*PLACES), "_own"), PLACES, "left").join(pieces(others.select(*PLACES), "_other"), PLACES, "left")
+    piece = F.pmod(F.xxhash64("id"), F.coalesce("_own", F.lit(1)))
+    return counted.select("id", "unit", *PLACES, piece.alias(own), F.explode(F.sequence(F.lit(0), F.coalesce("_other", F.lit(1)) - 1)).alias(other))
+
+
+def best_in_buckets(asked: DataFrame, stored: DataFrame, k: int) -> DataFrame:
+    """``(qid, cid, score)``: the ``k`` best stored vectors in each bucket that a query looks into.
+    Both sides have ``id``, ``unit``, ``table`` and ``bucket``."""
+    def matrix(side: pa.Table) -> np.ndarray:
+        return side["unit"].combine_chunks().flatten().to_numpy().reshape(len(side), -1)
+
+    def best(queries: pa.Table, held: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if len(queries) and len(held):
+            qids, cids, a, b = queries["id"].to_numpy(), held["id"].to_numpy(), matrix(queries), np.ascontiguousarray(matrix(held).T)
+            for at in range(0, len(a), 256):
+                # Added up value by value: copies of a vector get the same score wherever they stand.
+                scores = np.zeros((len(a[at:at + 256]), len(cids)))
+                for x, y in zip(a[at:at + 256].T, b):
+                    scores += x[:, None] * y
+                last = np.partition(scores, -min(k, len(cids)), axis=1)[:, -min(k, len(cids))]
+                row, col = np.nonzero(scores >= last[:, None])
+                kept = nearest_places(row, cids[col], -scores[row, col], k)
+                found.append((qids[at + row[kept]], cids[col[kept]], scores[row[kept], col[kept]]))
+        return pa.table(dict(zip(("qid", "cid", "score"), map(np.concatenate, zip(*found)))))
+
+    # Fresh column ids, as both sides can come from one table.
+    stored = stored.select(*[F.col(c).alias(c) for c in ("id", "unit", *PLACES)])
+    group = [*PLACES, "_q", "_c"]
+    return (_cut(asked, stored, "_q", "_c").groupBy(*group).cogroup(_cut(stored, asked, "_c", "_q").groupBy(*group))
+            .applyInArrow(best, "qid long, cid long, score double"))
 
 
 def write_index(vectors: DataFrame, path: str, tables: int = 12, seed: int = 5) -> None:
@@ -74,12 +121,9 @@ def search_index(spark: SparkSession, path: str, queries: DataFrame, k: int, exa
     everywhere = lambda some: blocked_topk(some.withColumnRenamed("unit", "vec"), stored.withColumnRenamed("unit", "vec"), k, cosine_kernel, ascending=False)
     if exact:
         return _ranked(everywhere(asked), k)
-    places = ["table", "bucket"]
-    pairs = (_buckets(asked, shape, min(probes, shape["bits"])).withColumnRenamed("id", "qid")
-             .join(spark.read.parquet(f"{path}/buckets").withColumnRenamed("id", "cid"), places).select("qid", "cid").distinct())
-    scored = (pairs.join(asked.select(F.col("id").alias("qid"), F.col("unit").alias("q")), "qid")
-              .join(stored.select(F.col("id").alias("cid"), F.col("unit").alias("c")), "cid")
-              .select("qid", "cid", F.aggregate(F.zip_with("q", "c", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x).alias("score")))
+    near = best_in_buckets(_buckets(asked, shape, min(probes, shape["bits"])), spark.read.parquet(f"{path}/buckets"), k)
+    # A match can turn up in several tables.
+    scored = near.repartition("qid").dropDuplicates(["qid", "cid"])
     found = _ranked(scored, k).checkpoint()
     short = asked.join(found.where(F.col("rank") == k).select(F.col("qid").alias("id")), "id", "left_anti")
     return found.join(short.select(F.col("id").alias("qid")), "qid", "left_anti").unionByName(_ranked(everywhere(short), k))

@@ -43,6 +43,21 @@ def test_fewer_vectors_than_asked_for(spark, scratch):
     assert [tuple(r) for r in vi.search_index(spark, scratch, few.where("id = 1"), 10).orderBy("rank").collect()] == [(1, 1, 1, 1.0), (1, 2, 2, 0.0)]
 
 
+def test_buckets_give_back_only_the_best(spark, monkeypatch):
+    """Three buckets; the first one is fuller than a group and half of it are copies."""
+    monkeypatch.setattr(vi, "GROUP_ROWS", 50)
+    rng = np.random.default_rng(2)
+    vectors = np.vstack([np.tile(rng.normal(size=8), (100, 1)), rng.normal(size=(140, 8))])
+    bucket = np.repeat([0, 1, 2], [200, 30, 10])
+    rows = spark.createDataFrame([(i, v.tolist(), 0, int(b)) for i, (v, b) in enumerate(zip(vectors, bucket))],
+                                 "id long, unit array<double>, table long, bucket long")
+    found = vi.best_in_buckets(rows, rows, 4)
+    assert found.count() <= 4 * (200 * 4 + 40)
+    want = {(q, r + 1): c for q in range(240) for r, c in enumerate(
+        sorted(np.flatnonzero(bucket == bucket[q]), key=lambda c: (-round(float(vectors[q] @ vectors[c]), 9), c))[:4])}
+    assert {(r.qid, r["rank"]): r.cid for r in vi._ranked(found, 4).collect()} == want
+
+
 @pytest.mark.parametrize("table", ["sf0.1", "odd"])
 def test_job_reports_its_recall(spark, scratch, table):
     root = os.path.join(os.environ["TEST_DATA_DIR"], table)
